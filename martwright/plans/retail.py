@@ -76,9 +76,10 @@ def quarantined_lines(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.col("dq_failed")).select(*LINE_COLUMNS, "source_file", "failed_rules")
 
 
-def conform(staged: DataFrame) -> DataFrame:
+def conform(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed lines: ids and quantity as integers, price as decimal(12,2), the
-    date, and ``total_amount``. Malformed values become NULL; nothing fails."""
+    date, and ``total_amount``. Malformed values become NULL; nothing fails.
+    Columns named in ``keep`` (such as ``source_file``) are carried along."""
     quantity = strict_integer("quantity", "int")
     price = strict_decimal("unit_price", 12, 2)
     typed = staged.select(
@@ -92,6 +93,7 @@ def conform(staged: DataFrame) -> DataFrame:
         quantity.alias("quantity"),
         price.alias("unit_price"),
         strict_date("order_date").alias("order_date"),
+        *keep,
     )
     return typed.withColumn("total_amount", (F.col("quantity") * F.col("unit_price")).try_cast(AMOUNT))
 
