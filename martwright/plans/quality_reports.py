@@ -284,6 +284,25 @@ def catalog_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return per_product.where((F.col("name_exact") > 0) | (F.col("_category_exact") > 0)).drop("_category_exact")
 
 
+CATALOG_MISMATCH_SQL = r"""
+SELECT product_id, lines, name_exact, name_cleanup, category_cleanup FROM (
+  SELECT p.product_id, count(*) AS lines,
+         count(*) FILTER (WHERE l.product_name IS DISTINCT FROM p.product_name) AS name_exact,
+         count(*) FILTER (WHERE l.category IS DISTINCT FROM p.category) AS category_exact,
+         count(*) FILTER (WHERE NOT (l.product_name IS NULL AND p.product_name IS NULL)
+             AND coalesce(lower(regexp_replace(nfc_normalize(l.product_name), '^\s+|\s+$', '', 'g'))
+                          <> lower(regexp_replace(nfc_normalize(p.product_name), '^\s+|\s+$', '', 'g')), true))
+           AS name_cleanup,
+         count(*) FILTER (WHERE NOT (l.category IS NULL AND p.category IS NULL)
+             AND coalesce(lower(regexp_replace(nfc_normalize(l.category), '^\s+|\s+$', '', 'g'))
+                          <> lower(regexp_replace(nfc_normalize(p.category), '^\s+|\s+$', '', 'g')), true))
+           AS category_cleanup
+  FROM order_lines l JOIN products p ON l.product_id = CAST(p.product_id AS VARCHAR)
+  GROUP BY p.product_id)
+WHERE name_exact > 0 OR category_exact > 0
+"""
+
+
 def quality_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Lines, passing and failing lines, and fail rate per date and channel folder."""
     flagged = Warehouse(spark, root).flagged

@@ -60,6 +60,11 @@ def quality_rules() -> list[Rule]:
     return [not_null(c) for c in REQUIRED_COLUMNS] + [Rule("product_id_unknown", F.col(_UNKNOWN_FLAG))]
 
 
+def quality_rules_on_flags() -> list[Rule]:
+    """The five rules restated over flagged lines, whose ``failed_rules`` names them."""
+    return [Rule(n, F.array_contains(F.split("failed_rules", ","), F.lit(n))) for n in RULE_NAMES]
+
+
 def flag_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every raw line, unchanged, plus ``dq_failed`` and ``failed_rules``."""
     with_known = references(lines, "product_id", products, F.col("product_id").cast("string"), _UNKNOWN_FLAG)

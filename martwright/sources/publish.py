@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +33,17 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return int(obs.get["rows"])
 
 
+TableSource = DataFrame | Callable[[dict[str, str]], DataFrame]
+
+
 def publish_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], root: str, inputs: Iterable[str] = (), fmt: str = "parquet"
+    spark: SparkSession, tables: Mapping[str, TableSource], root: str, inputs: Iterable[str] = (), fmt: str = "parquet"
 ) -> tuple[str, dict[str, int]]:
     """Write ``tables`` as one new version under ``root`` and publish it.
 
+    Tables are written in order. A table given as a function receives the
+    paths written so far and returns its DataFrame, so a later table can be
+    built from earlier ones read back from storage (which also cuts lineage).
     Returns the version id and each table's row count.
     """
     root = root.rstrip("/")
@@ -45,8 +51,9 @@ def publish_tables(
     version = new_version()
     counts: dict[str, int] = {}
     paths: dict[str, str] = {}
-    for name, df in tables.items():
+    for name, source in tables.items():
         path = f"{root}/versions/{version}/{name}"
+        df = source(dict(paths)) if callable(source) else source
         counts[name] = write_counted(df, path, fmt)
         paths[name] = path
     manifest = spark.createDataFrame(
