@@ -68,6 +68,25 @@ def close_intervals(starts: DataFrame, keys: Sequence[str], start: str, end: str
     )
 
 
+def mark_versions(daily: DataFrame, keys: Sequence[str], date: str, tracked: Sequence[str], version: str = "version") -> DataFrame:
+    """Every snapshot day with the version it belongs to.
+
+    Adds ``_start`` (the day starts a version: the key's first day, or tracked
+    values differ NULL-safely from the previous observed day), ``version``
+    (1, 2, ... within the key) and ``valid_from`` (the version's first day).
+    All three come from one window pass over one partitioning of the snapshot.
+    """
+    w = Window.partitionBy(*keys).orderBy(date)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.lag(F.lit(1)).over(w).isNull()
+    for c in tracked:
+        start = start | ~F.col(c).eqNullSafe(F.lag(c).over(w))
+    marked = daily.select(*keys, date, *tracked).withColumn("_start", start)
+    return marked.withColumn(version, F.sum(F.col("_start").cast("int")).over(running).cast("int")).withColumn(
+        "valid_from", F.max(F.when(F.col("_start"), F.col(date))).over(running)
+    )
+
+
 def scd2(daily: DataFrame, keys: Sequence[str], date: str, tracked: Sequence[str], version: str = "version") -> DataFrame:
     """Type 2 history of ``tracked`` over a daily snapshot (one row per key and day).
 
@@ -75,14 +94,24 @@ def scd2(daily: DataFrame, keys: Sequence[str], date: str, tracked: Sequence[str
     differ NULL-safely from the previous observed day (A, B, A is three
     versions); it lasts until the day before the next one, through days without
     rows. Output: keys, tracked, ``valid_from``, ``valid_to``, ``version``,
-    ``is_current``. Both windows share one partitioning, so the whole history
-    costs one shuffle of the snapshot.
+    ``is_current``. Both windows share one partitioning and one sort, so the
+    whole history costs one shuffle of the snapshot.
     """
     starts = changes(daily.select(*keys, date, *tracked), keys, date, tracked).select(*keys, date, *tracked)
     closed = close_intervals(starts, keys, date, "valid_to", version)
     return closed.withColumnRenamed(date, "valid_from")
 
 
+def version_days(daily: DataFrame, keys: Sequence[str], date: str, tracked: Sequence[str], version: str = "version") -> DataFrame:
+    """Map each snapshot day to its version: keys, ``date``, ``version``, ``valid_from``.
+
+    Within one build every fact row's (key, date) is a snapshot day, so facts
+    can find their version with an equi-join on (key, date), which spreads a
+    hot key over its days, instead of an interval match per key.
+    """
+    return mark_versions(daily, keys, date, tracked, version).select(*keys, date, version, "valid_from", *tracked)
+
+
 def check_history(versions: DataFrame, keys: Sequence[str], tracked: Sequence[str], version: str, surrogate: str) -> DataFrame:
     """Count, per natural key, breaks of the type 2 invariants: versions numbered
     1..n by start, each end the day before the next start, only the last open

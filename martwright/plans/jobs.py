@@ -65,21 +65,16 @@ def run_quality(
 def run_star_build(spark: SparkSession, staged: DataFrame, star_root: str, inputs: Iterable[str]) -> tuple[str, dict[str, int]]:
     """Build and publish the five star tables from staged lines.
 
-    Dimensions are written first; the fact is built from the written product
-    and customer histories, so each history is computed once. The five tables
+    Dimensions and fact come from the same conformed input; the five tables
     become visible together (see ``sources.publish``).
     """
     conformed = retail.conform(staged)
-
-    def fact(paths: dict[str, str]) -> DataFrame:
-        return retail.fact_sales(conformed, read_table(spark, paths["dim_product"]), read_table(spark, paths["dim_customer"]))
-
     tables = {
         "dim_date": retail.date_dimension(conformed),
         "dim_store": retail.store_dimension(conformed),
         "dim_product": retail.product_dimension(conformed),
         "dim_customer": retail.customer_dimension(conformed),
-        "fact_sales": fact,
+        "fact_sales": retail.fact_sales(conformed),
     }
     return publish_tables(spark, tables, star_root, inputs)
 

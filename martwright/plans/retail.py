@@ -25,8 +25,8 @@ from martwright.functions.keys import version_key
 from martwright.functions.labels import cycle, template
 from martwright.functions.parse import strict_date, strict_decimal, strict_integer
 from martwright.operators.dimensions import calendar_dimension, date_spine, dimension
-from martwright.operators.history import band, changes, running_total, scd2, snapshot
-from martwright.operators.joins import as_of_join
+from martwright.operators.history import band, changes, running_total, scd2, snapshot, version_days
+from martwright.operators.joins import as_of_join, left_lookup
 from martwright.operators.quality import Rule, flag, not_null, references
 from martwright.schema import AMOUNT, LINE_COLUMNS, MONEY
 
@@ -233,14 +233,70 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_sales(conformed: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def product_days(conformed: DataFrame) -> DataFrame:
+    """(product_id, order_date) -> product_sk, product_key and version_price for every day sold."""
+    days = version_days(daily_min_price(conformed), ["product_id"], "order_date", ["unit_price"], "product_sk")
+    return days.select(
+        "product_id",
+        "order_date",
+        "product_sk",
+        version_key("product_id", "valid_from").alias("product_key"),
+        F.col("unit_price").alias("version_price"),
+    )
+
+
+def customer_days(conformed: DataFrame) -> DataFrame:
+    """(customer_id, order_date) -> customer_sk, customer_key and tier for every day bought."""
+    days = version_days(loyalty_tiers(conformed), ["customer_id"], "order_date", ["tier"], "customer_sk")
+    return days.select(
+        "customer_id", "order_date", "customer_sk", version_key("customer_id", "valid_from").alias("customer_key"), "tier"
+    )
+
+
+def fact_sales(conformed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per conformed line with the product and customer versions valid on
-    its date. ``extra`` keeps more version columns (``version_price``, ``tier``)."""
+    its date. ``extra`` keeps more version columns (``version_price``, ``tier``).
+
+    The versions come from the same snapshots as the two history dimensions,
+    mapped per (key, day): an equi-join that a size-aware planner can broadcast
+    and that spreads a best-selling key over its days. Lines with a NULL key or
+    date get NULL versions.
+    """
+    with_product = left_lookup(conformed, product_days(conformed), ["product_id", "order_date"])
+    with_both = left_lookup(with_product, customer_days(conformed), ["customer_id", "order_date"])
+    return with_both.select(*FACT_COLUMNS, *extra)
+
+
+def fact_from_dimensions(conformed: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The fact table from already-built history dimensions, by point-in-time join."""
     with_product = as_of_product(conformed, dim_product)
     with_both = as_of_customer(with_product, dim_customer, strategy="range")
     return with_both.select(*FACT_COLUMNS, *extra)
 
 
+def revenue_by_tier(conformed: DataFrame) -> DataFrame:
+    """Lines and revenue per tier held on the day of purchase.
+
+    Equal to grouping the fact table by its customer version's tier, but
+    computed from one per-customer-day aggregate: the lines and revenue of a
+    customer's day ride along with that day's spend through the running total,
+    so raw lines are scanned once and never joined.
+    """
+    per_day = snapshot(
+        conformed,
+        ["customer_id"],
+        "order_date",
+        [
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("total_amount").alias("revenue"),
+            F.sum(F.coalesce(F.col("total_amount"), F.lit(0).cast(AMOUNT))).cast(AMOUNT).alias("daily_spend"),
+        ],
+    )
+    spend = running_total(per_day, ["customer_id"], "order_date", "daily_spend", "cumulative_spend")
+    tiered = spend.withColumn("tier", band("cumulative_spend", TIER_BOUNDS, TIER_LABELS))
+    return tiered.groupBy("tier").agg(F.sum("lines").cast("bigint").alias("order_lines"), F.sum("revenue").cast(AMOUNT).alias("revenue"))
+
+
 def build_star(conformed: DataFrame) -> dict[str, DataFrame]:
     """The five star tables from one conformed input."""
     dim_product = product_dimension(conformed)
@@ -250,7 +306,7 @@ def build_star(conformed: DataFrame) -> dict[str, DataFrame]:
         "dim_store": store_dimension(conformed),
         "dim_product": dim_product,
         "dim_customer": dim_customer,
-        "fact_sales": fact_sales(conformed, dim_product, dim_customer),
+        "fact_sales": fact_sales(conformed),
     }
 
 

@@ -177,12 +177,7 @@ FACT_SALES_SQL = WAREHOUSE_SQL + "SELECT * FROM fact_sales"
 
 def revenue_by_tier(spark: SparkSession, root: str) -> DataFrame:
     """Lines and revenue per loyalty tier held on the day of purchase."""
-    fact = Warehouse(spark, root).fact_with("tier")
-    return (
-        fact.where(F.col("tier").isNotNull())
-        .groupBy("tier")
-        .agg(F.count(F.lit(1)).alias("order_lines"), F.sum("total_amount").cast(AMOUNT).alias("revenue"))
-    )
+    return retail.revenue_by_tier(Warehouse(spark, root).conformed)
 
 
 REVENUE_BY_TIER_SQL = WAREHOUSE_SQL + """

@@ -66,8 +66,8 @@ class Warehouse:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return retail.fact_sales(self.conformed, self.dim_product, self.dim_customer)
+        return retail.fact_sales(self.conformed)
 
     def fact_with(self, *extra: str) -> DataFrame:
         """The fact table plus version columns ``version_price`` and/or ``tier``."""
-        return retail.fact_sales(self.conformed, self.dim_product, self.dim_customer, extra=extra)
+        return retail.fact_sales(self.conformed, extra=extra)
