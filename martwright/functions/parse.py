@@ -25,9 +25,9 @@ def _col(c: Column | str) -> Column:
 
 
 def _matched(c: Column | str, pattern: str) -> Column:
-    """The first group of ``pattern`` in ``c``, or NULL when it does not match."""
-    text = _col(c)
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1))
+    """The first group of ``pattern`` in ``c``; empty text when it does not match,
+    which every cast below turns into NULL. One regex evaluation per value."""
+    return F.regexp_extract(_col(c), pattern, 1)
 
 
 def strict_integer(c: Column | str, type_name: str = "bigint") -> Column:

@@ -11,17 +11,19 @@ return its report.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.text import path_segment
 from martwright.operators.quality import quality_summary
 from martwright.plans import retail
 from martwright.plans.retail import WAREHOUSE_SQL
 from martwright.schema import CONFORMED_SCHEMA, LINE_COLUMNS, LINE_SCHEMA
 from martwright.session import scratch_path
-from martwright.functions.text import path_segment
 from martwright.sources.inputs import RetailInputs
 from martwright.sources.landing import read_landing, write_landing
 from martwright.sources.publish import publish_tables, published_manifest, read_published
@@ -55,20 +57,30 @@ def run_quality(
     ``source_file`` and ``failed_rules``), both replaced even when empty, and
     write the nine counters. Returns the counters as read back."""
     ensure_disjoint([staging_path, quarantine_path, report_path], inputs)
-    flagged = retail.flag_lines(lines, products)
-    write_table(retail.staged_lines(flagged), staging_path)
-    write_table(retail.quarantined_lines(flagged), quarantine_path)
-    write_table(quality_counters(flagged), report_path)
+    # Three outputs read the flagged lines; keep them once (spilling to disk)
+    # instead of scanning and flagging the input three times. Lost blocks are
+    # recomputed from the input, so the cache never decides the result.
+    flagged = retail.flag_lines(lines, products).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(retail.staged_lines(flagged), staging_path)
+        write_table(retail.quarantined_lines(flagged), quarantine_path)
+        write_table(quality_counters(flagged), report_path)
+    finally:
+        flagged.unpersist()
     return read_table(spark, report_path)
 
 
 def run_star_build(spark: SparkSession, staged: DataFrame, star_root: str, inputs: Iterable[str]) -> tuple[str, dict[str, int]]:
     """Build and publish the five star tables from staged lines.
 
-    Dimensions and fact come from the same conformed input; the five tables
-    become visible together (see ``sources.publish``).
+    Dimensions and fact come from the same conformed input, written once as a
+    work table in the new version's folder (this cuts lineage and lets each
+    table read only the columns it needs); the five tables become visible
+    together (see ``sources.publish``).
     """
-    conformed = retail.conform(staged)
+    work = f"{star_root.rstrip('/')}/work/{uuid.uuid4().hex}/conformed"
+    write_table(retail.conform(staged), work, inputs=inputs)
+    conformed = read_table(spark, work, CONFORMED_SCHEMA)
     tables = {
         "dim_date": retail.date_dimension(conformed),
         "dim_store": retail.store_dimension(conformed),

@@ -8,6 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.schema import RAW_LINE_SCHEMA
 
 
+def spread_if_few_splits(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its source yields fewer
+    splits than that (a small file with one row group is read by one task).
+    A large input already has many splits and is returned unchanged, so no
+    shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 class RetailInputs:
     """Lazy readers for ``<root>/order_lines.parquet``, ``products.parquet`` and
     ``landing_files.parquet``. Only the columns a plan uses are read (Spark
@@ -22,7 +33,8 @@ class RetailInputs:
 
     def order_lines(self) -> DataFrame:
         df = self.spark.read.parquet(self.path("order_lines"))
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in RAW_LINE_SCHEMA.fields])
+        lines = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in RAW_LINE_SCHEMA.fields])
+        return spread_if_few_splits(lines)
 
     def products(self) -> DataFrame:
         return self.spark.read.parquet(self.path("products"))
