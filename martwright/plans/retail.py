@@ -121,7 +121,12 @@ def price_changes(conformed: DataFrame) -> DataFrame:
 
 def product_dimension(conformed: DataFrame) -> DataFrame:
     """Type 2 history of each product's daily lowest price."""
-    versions = scd2(daily_min_price(conformed), ["product_id"], "order_date", ["unit_price"], "product_sk")
+    return product_versions(daily_min_price(conformed))
+
+
+def product_versions(daily: DataFrame) -> DataFrame:
+    """``dim_product`` from a daily lowest-price snapshot (product_id, order_date, unit_price)."""
+    versions = scd2(daily, ["product_id"], "order_date", ["unit_price"], "product_sk")
     return versions.select(
         version_key("product_id", "valid_from").alias("product_key"),
         F.col("product_sk").cast("int"),
@@ -152,7 +157,13 @@ def running_spend(conformed: DataFrame) -> DataFrame:
 
 def loyalty_tiers(conformed: DataFrame) -> DataFrame:
     """The tier held at the end of each day bought."""
-    spend = running_spend(conformed)
+    return tiers_from_daily(daily_spend(conformed))
+
+
+def tiers_from_daily(daily: DataFrame) -> DataFrame:
+    """Tiers from a daily spend snapshot (customer_id, order_date, daily_spend)."""
+    spend = running_total(daily, ["customer_id"], "order_date", "daily_spend", "cumulative_spend")
+    spend = spend.withColumn("cumulative_spend", F.col("cumulative_spend").cast(AMOUNT))
     return spend.select(
         "customer_id", "order_date", "cumulative_spend", band("cumulative_spend", TIER_BOUNDS, TIER_LABELS).alias("tier")
     )
@@ -160,7 +171,12 @@ def loyalty_tiers(conformed: DataFrame) -> DataFrame:
 
 def customer_dimension(conformed: DataFrame) -> DataFrame:
     """Type 2 history of each customer's loyalty tier."""
-    versions = scd2(loyalty_tiers(conformed), ["customer_id"], "order_date", ["tier"], "customer_sk")
+    return customer_versions(daily_spend(conformed))
+
+
+def customer_versions(daily: DataFrame) -> DataFrame:
+    """``dim_customer`` from a daily spend snapshot (customer_id, order_date, daily_spend)."""
+    versions = scd2(tiers_from_daily(daily), ["customer_id"], "order_date", ["tier"], "customer_sk")
     name = template("Customer ", F.col("customer_id"))
     return versions.select(
         version_key("customer_id", "valid_from").alias("customer_key"),
