@@ -23,12 +23,17 @@ BROADCAST_MAX_ROWS = 2_000_000
 NULL_KEY_BUCKETS = 512
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bounded_by: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check reads at most ``max_rows + 1`` rows of ``df``.
+    The check reads at most ``max_rows + 1`` rows of ``bounded_by`` (default
+    ``df``), a stored table with at least as many rows as ``df``, so a cheap
+    scan proves the bound. Use it for stored tables; for tables derived inside
+    a plan, adaptive execution's runtime broadcast decides from measured sizes
+    without computing them twice.
     """
-    size = df.limit(max_rows + 1).count()
+    source = df if bounded_by is None else bounded_by
+    size = source.limit(max_rows + 1).count()
     return F.broadcast(df) if size <= max_rows else df
 
 
@@ -44,11 +49,12 @@ def left_lookup(
     right: DataFrame,
     keys: Sequence[str],
     broadcast_max_rows: int | None = None,
+    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Left outer equi-join of ``left`` to ``right`` on ``keys`` (same names on
     both sides). ``right`` must be unique on ``keys``; its other columns are
     appended. NULL keys never match. With ``broadcast_max_rows`` set, ``right``
-    is broadcast when its size is proven to be within it.
+    is broadcast when its size (or that of ``bounded_by``) is proven within it.
     """
     keys = list(keys)
     salt = "_null_salt"
@@ -58,7 +64,7 @@ def left_lookup(
     )
     r = right.where(~_any_null(right, keys)).withColumn(salt, F.lit(0).cast("bigint"))
     if broadcast_max_rows is not None:
-        r = maybe_broadcast(r, broadcast_max_rows)
+        r = maybe_broadcast(r, broadcast_max_rows, bounded_by)
     return l.join(r, keys + [salt], "left").drop(salt)
 
 

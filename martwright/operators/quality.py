@@ -54,7 +54,7 @@ def references(
     key_col = F.col(key) if isinstance(key, str) else key
     keys = table.select(key_col.alias(column)).where(F.col(column).isNotNull()).distinct()
     keys = keys.withColumn("_known", F.lit(True))
-    joined = left_lookup(df, keys, [column], broadcast_max_rows=broadcast_max_rows)
+    joined = left_lookup(df, keys, [column], broadcast_max_rows=broadcast_max_rows, bounded_by=table)
     return joined.withColumn(flag, F.col(column).isNotNull() & F.col("_known").isNull()).drop("_known")
 
 

@@ -109,8 +109,8 @@ FROM (SELECT customer_id, min(order_date) AS first_order_date,
 
 
 def _with_region(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
-    stores = maybe_broadcast(dim_store.select("store_id", "region"))
-    return left_lookup(fact, stores, ["store_id"])
+    # dim_store is derived in the same plan; adaptive execution broadcasts it at runtime when small.
+    return left_lookup(fact, dim_store.select("store_id", "region"), ["store_id"])
 
 
 def revenue_by_region_month(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.parse import strict_date, strict_decimal, strict_integer
 from martwright.functions.text import clean_text, path_segment
-from martwright.operators.joins import left_lookup, maybe_broadcast
+from martwright.operators.joins import BROADCAST_MAX_ROWS, left_lookup, maybe_broadcast
 from martwright.operators.quality import duplicate_keys, exact_duplicates, in_domain, null_counts
 from martwright.plans.retail import WAREHOUSE_SQL
 from martwright.plans.warehouse import Warehouse
@@ -116,7 +116,7 @@ def orphan_product_rows(spark: SparkSession, root: str) -> DataFrame:
     digits = F.regexp_extract("product_id", r"^\s*([0-9]+)(\.0)?\s*$", 1).try_cast("bigint")
     candidates = orphans.withColumn("_id", F.when(F.col("product_id").rlike(r"^\s*[0-9]+(\.0)?\s*$"), digits))
     catalog = w.products.select(F.col("product_id").cast("bigint").alias("_id")).distinct().withColumn("_hit", F.lit(True))
-    joined = left_lookup(candidates, catalog, ["_id"], broadcast_max_rows=2_000_000)
+    joined = left_lookup(candidates, catalog, ["_id"], broadcast_max_rows=BROADCAST_MAX_ROWS, bounded_by=w.products)
     return joined.select("product_id", "line_count", F.coalesce(F.col("_hit"), F.lit(False)).alias("repairable"))
 
 

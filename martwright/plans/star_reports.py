@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.history import check_history, scd2, snapshot
-from martwright.operators.joins import left_lookup, maybe_broadcast
+from martwright.operators.joins import left_lookup
 from martwright.plans import retail
 from martwright.plans.retail import WAREHOUSE_SQL
 from martwright.plans.warehouse import Warehouse
@@ -151,10 +151,10 @@ def dimension_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each staged line with its store's city and region and its date's calendar attributes."""
     w = Warehouse(spark, root)
     lines = w.conformed.select("order_id", "store_id", "order_date")
-    stores = maybe_broadcast(w.dim_store.select("store_id", "city", "region"))
-    dates = maybe_broadcast(
-        w.dim_date.select(F.col("date").alias("order_date"), "year", "quarter", "month", "day_of_week", "is_weekend")
-    )
+    # Both dimensions are derived in this plan; adaptive execution broadcasts
+    # them at runtime when their measured size is small.
+    stores = w.dim_store.select("store_id", "city", "region")
+    dates = w.dim_date.select(F.col("date").alias("order_date"), "year", "quarter", "month", "day_of_week", "is_weekend")
     with_store = left_lookup(lines, stores, ["store_id"])
     with_date = left_lookup(with_store, dates, ["order_date"])
     return with_date.select(
