@@ -37,6 +37,17 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bounded_b
     return F.broadcast(df) if size <= max_rows else df
 
 
+def spread_if_few_splits(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when it has fewer partitions
+    than that (a small file with a single row group is read by one task), so
+    CPU-heavy steps after it run in parallel. An input with at least as many
+    splits as cores is returned unchanged, so no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def _any_null(df: DataFrame, keys: Sequence[str]) -> F.Column:
     cond = F.lit(False)
     for k in keys:

@@ -385,3 +385,54 @@ SELECT tier, CAST(sum(n) AS BIGINT) AS lines, CAST(sum(n - 1) AS BIGINT) AS repe
        CAST(coalesce(sum(total_amount * (n - 1)), 0) AS DECIMAL(18,2)) AS repeat_amount
 FROM (SELECT *, count(*) AS n FROM fact_full GROUP BY ALL) GROUP BY tier
 """
+
+
+def tier_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and tier held on the day of purchase: lines, revenue and buying customers.
+
+    Like ``revenue_by_tier``, computed from one per-customer-day aggregate whose
+    lines and revenue ride along the running spend.
+    """
+    conformed = Warehouse(spark, root).conformed
+    per_day = conformed.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum(F.coalesce(F.col("total_amount"), F.lit(0).cast(AMOUNT))).cast(AMOUNT).alias("daily_spend"),
+    )
+    tiers = retail.tiers_from_daily(per_day.select("customer_id", "order_date", "daily_spend"))
+    joined = per_day.join(tiers.select("customer_id", "order_date", "tier"), ["customer_id", "order_date"])
+    return joined.groupBy(month_start("order_date").alias("month"), "tier").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(AMOUNT).alias("revenue"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
+TIER_REVENUE_BY_MONTH_SQL = WAREHOUSE_SQL + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, tier, count(*) AS lines,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(18,2)) AS revenue, count(DISTINCT customer_id) AS customers
+FROM fact_full WHERE tier IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def price_version_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """How long each product's prices last: versions, closed versions, and the
+    shortest, longest and mean length in days of its closed versions."""
+    dim = Warehouse(spark, root).dim_product
+    days = F.datediff("valid_to", "valid_from") + F.lit(1)
+    return dim.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count("valid_to").alias("closed_versions"),
+        F.min(days).cast("int").alias("min_days"),
+        F.max(days).cast("int").alias("max_days"),
+        F.avg(days).cast("double").alias("mean_days"),
+    )
+
+
+PRICE_VERSION_LENGTHS_SQL = WAREHOUSE_SQL + """
+SELECT product_id, count(*) AS versions, count(valid_to) AS closed_versions,
+       CAST(min(valid_to - valid_from + 1) AS INTEGER) AS min_days,
+       CAST(max(valid_to - valid_from + 1) AS INTEGER) AS max_days,
+       CAST(avg(valid_to - valid_from + 1) AS DOUBLE) AS mean_days
+FROM dim_product GROUP BY product_id
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.text import path_segment
+from martwright.operators.joins import spread_if_few_splits
 from martwright.operators.quality import quality_summary
 from martwright.plans import retail
 from martwright.plans.retail import WAREHOUSE_SQL
@@ -79,7 +80,7 @@ def run_star_build(spark: SparkSession, staged: DataFrame, star_root: str, input
     together (see ``sources.publish``).
     """
     work = f"{star_root.rstrip('/')}/work/{uuid.uuid4().hex}/conformed"
-    write_table(retail.conform(staged), work, inputs=inputs)
+    write_table(retail.conform(spread_if_few_splits(staged)), work, inputs=inputs)
     conformed = read_table(spark, work, CONFORMED_SCHEMA)
     tables = {
         "dim_date": retail.date_dimension(conformed),

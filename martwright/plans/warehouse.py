@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.joins import spread_if_few_splits
 from martwright.plans import retail
 from martwright.sources.inputs import RetailInputs
 
@@ -46,7 +47,8 @@ class Warehouse:
 
     @cached_property
     def conformed(self) -> DataFrame:
-        return retail.conform(self.staged)
+        # Parsing is the CPU-heavy step; spread a few-split input before it.
+        return retail.conform(spread_if_few_splits(self.staged))
 
     @cached_property
     def dim_product(self) -> DataFrame:
