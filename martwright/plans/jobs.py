@@ -28,7 +28,7 @@ from martwright.session import scratch_path
 from martwright.sources.inputs import RetailInputs
 from martwright.sources.landing import read_landing, write_landing
 from martwright.sources.publish import publish_tables, published_manifest, read_published
-from martwright.sources.tables import ensure_disjoint, read_table, write_table
+from martwright.sources.tables import ensure_disjoint, read_table, row_counts, write_split, write_table
 
 STAR_TABLES = ["dim_date", "dim_store", "dim_product", "dim_customer", "fact_sales"]
 
@@ -63,8 +63,7 @@ def run_quality(
     # recomputed from the input, so the cache never decides the result.
     flagged = retail.flag_lines(lines, products).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(retail.staged_lines(flagged), staging_path)
-        write_table(retail.quarantined_lines(flagged), quarantine_path)
+        write_split(retail.staged_lines(flagged), retail.quarantined_lines(flagged), staging_path, quarantine_path, inputs)
         write_table(quality_counters(flagged), report_path)
     finally:
         flagged.unpersist()
@@ -107,12 +106,8 @@ def run_refresh(spark: SparkSession, source: RetailInputs, out_root: str) -> Dat
     run_quality(spark, source.order_lines(), source.products(), f"{out}/staging", f"{out}/quarantine", f"{out}/quality_report", inputs)
     staged = read_table(spark, f"{out}/staging", LINE_SCHEMA)
     _, star_counts = run_star_build(spark, staged, f"{out}/star", inputs + [f"{out}/staging"])
-    counts = {
-        "staging": spark.read.parquet(f"{out}/staging").count(),
-        "quarantine": spark.read.parquet(f"{out}/quarantine").count(),
-        **star_counts,
-    }
-    return _counts_frame(spark, counts)
+    split_counts = row_counts({"staging": spark.read.parquet(f"{out}/staging"), "quarantine": spark.read.parquet(f"{out}/quarantine")})
+    return split_counts.unionByName(_counts_frame(spark, star_counts))
 
 
 # ----------------------------------------------------- (spark, root) entry points

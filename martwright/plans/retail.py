@@ -100,7 +100,12 @@ def conform(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         strict_date("order_date").alias("order_date"),
         *keep,
     )
-    return typed.withColumn("total_amount", (F.col("quantity") * F.col("unit_price")).try_cast(AMOUNT))
+    return with_amount(typed, "quantity", "unit_price")
+
+
+def with_amount(df: DataFrame, quantity: str, price: str, alias: str = "total_amount") -> DataFrame:
+    """Add the exact line amount ``quantity * price`` as decimal(18,2), NULL if either is NULL or it overflows."""
+    return df.withColumn(alias, (F.col(quantity) * F.col(price)).try_cast(AMOUNT))
 
 
 # ------------------------------------------------------------ price history

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options under which every text value survives a round trip: no trimming on
@@ -61,3 +62,26 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", inputs: Iterable
     if fmt == "csv":
         writer = writer.options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "enforceSchema")})
     writer.save(path)
+
+
+def write_split(passed: DataFrame, failed: DataFrame, passed_path: str, failed_path: str, inputs: Iterable[str] = ()) -> None:
+    """Replace both sides of a split, each even when it has no rows, so an
+    earlier run's rows never survive next to this run's."""
+    ensure_disjoint([passed_path, failed_path], inputs)
+    write_table(passed, passed_path)
+    write_table(failed, failed_path)
+
+
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table: ``table_name`` and ``row_count``, from one job.
+
+    The counts are stacked as single-row aggregates, so each table is scanned
+    once and no table's rows pass through the driver.
+    """
+    if not tables:
+        raise ValueError("row_counts needs at least one table")
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -107,3 +107,20 @@ def test_publication_shows_one_complete_version(spark, workdir):
     v2, counts = publish_tables(spark, {"a": two, "b": lambda paths: read_table(spark, paths["a"])}, root)
     assert v2 > v1 and counts == {"a": 5, "b": 5}
     assert {n: df.count() for n, df in read_published(spark, root).items()} == {"a": 5, "b": 5}
+
+
+def test_source_file_lineage(spark, workdir):
+    df = _landing_frame(spark, ["a", "b"])
+    root = f"{workdir}/landing"
+    write_landing(df, root)
+    from martwright.sources.landing import landing_lines_with_source
+
+    files = {r["source_file"] for r in landing_lines_with_source(spark, root).collect()}
+    assert files and all("/date=2025-01-0" in f and "/channel=" in f and f.endswith(".csv") for f in files)
+
+
+def test_row_counts(spark):
+    from martwright.sources.tables import row_counts
+
+    got = {r["table_name"]: r["row_count"] for r in row_counts({"a": spark.range(3), "b": spark.range(0)}).collect()}
+    assert got == {"a": 3, "b": 0}
