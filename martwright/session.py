@@ -19,9 +19,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "martwright", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings plus ``conf``."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "martwright", **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings plus ``conf``.
+    With ``master=None`` the master comes from the launcher (``spark-submit``)."""
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
