@@ -222,15 +222,13 @@ SELECT product_id, count(*) AS versions, min(valid_from) AS first_valid_from,
 FROM dim_product GROUP BY product_id
 """
 
-# Buckets for the first stage of per-quarter top-k, so no single task ranks every product of a quarter.
-TOP_K_BUCKETS = 64
-
-
 def top_products_by_quarter(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` best-selling products by revenue per calendar quarter (ties: smaller id first).
 
-    Two-stage top-k: each quarter's products are split into hash buckets, the
-    top ``k`` of each bucket are kept, and only those are ranked per quarter.
+    Revenue is aggregated per quarter and product first. The ranking filter
+    ``rank <= k`` lets Spark plan a partial top-k in every task before the
+    shuffle by quarter (``WindowGroupLimit``), so a quarter's final ranking
+    sees at most ``k`` rows per task, never all of its products.
     """
     fact = Warehouse(spark, root).fact_sales.where(F.col("order_date").isNotNull())
     sales = (
@@ -238,12 +236,8 @@ def top_products_by_quarter(spark: SparkSession, root: str, k: int = 10) -> Data
         .groupBy("year", "quarter", "product_id")
         .agg(_revenue().alias("revenue"), F.count(F.lit(1)).alias("lines"))
     )
-    order = [F.col("revenue").desc(), F.col("product_id").asc_nulls_last()]
-    bucket = F.pmod(F.xxhash64("product_id"), F.lit(TOP_K_BUCKETS))
-    local = Window.partitionBy("year", "quarter", "_bucket").orderBy(*order)
-    overall = Window.partitionBy("year", "quarter").orderBy(*order)
-    survivors = sales.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
-    ranked = survivors.withColumn("rank", F.row_number().over(overall)).where(F.col("rank") <= k)
+    order = Window.partitionBy("year", "quarter").orderBy(F.col("revenue").desc(), F.col("product_id").asc_nulls_last())
+    ranked = sales.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("year", "quarter", F.col("rank").cast("int"), "product_id", "revenue", "lines")
 
 

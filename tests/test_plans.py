@@ -27,3 +27,10 @@ def test_history_windows_share_one_exchange_and_sort(spark, data_dir):
     assert plan.count("Window [") == 2
     assert plan.count("Sort [") == 1
     assert "partial_min" in plan
+
+
+def test_top_k_is_partial_before_the_shuffle(spark, data_dir):
+    from martwright.plans import analytics
+
+    plan = _plan(analytics.top_products_by_quarter(spark, f"{data_dir}/sf0.001"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
