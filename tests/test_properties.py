@@ -77,7 +77,9 @@ def test_fact_keeps_lines_and_money_whatever_the_partitioning(spark, rows, parts
     conformed = retail.conform(staged)
     fact = retail.fact_sales(conformed)
     assert fact.count() == len(rows)
-    total = lambda df: df.agg(F.sum("total_amount")).collect()[0][0]
+    def total(df):
+        return df.agg(F.sum("total_amount")).collect()[0][0]
+
     assert total(fact) == total(conformed)
     by_dims = retail.fact_from_dimensions(conformed, retail.product_dimension(conformed), retail.customer_dimension(conformed))
     assert sorted(map(tuple, by_dims.collect()), key=str) == sorted(map(tuple, fact.collect()), key=str)
