@@ -76,7 +76,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name`` and ``row_count``, from one job.
 
     The counts are stacked as single-row aggregates, so each table is scanned
-    once and no table's rows pass through the driver.
+    once and no table's rows pass through Spark's driver.
     """
     if not tables:
         raise ValueError("row_counts needs at least one table")
