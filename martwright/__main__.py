@@ -2,7 +2,7 @@
 
     python -m martwright refresh --input ROOT --output OUT
     python -m martwright quality --input ROOT --output OUT
-    python -m martwright report NAME --input ROOT [--limit N]
+    python -m martwright report NAME --input ROOT [--star STAR_ROOT] [--limit N]
 
 ROOT holds order_lines.parquet, products.parquet and landing_files.parquet.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 
 from martwright.plans import analytics, jobs, quality_reports, star_reports
+from martwright.plans.warehouse import Warehouse
 from martwright.session import build_session
 from martwright.sources.inputs import RetailInputs
 
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("--input", required=True)
+    p.add_argument("--star", default=None, help="a star published by refresh (OUT/star): read facts and dimensions from it")
     p.add_argument("--limit", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
 
@@ -50,7 +52,11 @@ def main(argv: list[str] | None = None) -> None:
             spark, src.order_lines(), src.products(), f"{out}/staging", f"{out}/quarantine", f"{out}/report", src.input_paths()
         ).show(truncate=False)
     else:
-        _report(args.name)(spark, args.input).show(args.limit, truncate=False)
+        report = _report(args.name)
+        if args.star:
+            report(spark, args.input, warehouse=Warehouse.over_published(spark, args.input, args.star)).show(args.limit, truncate=False)
+        else:
+            report(spark, args.input).show(args.limit, truncate=False)
 
 
 if __name__ == "__main__":

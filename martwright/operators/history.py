@@ -42,7 +42,13 @@ def band(value: Column | str, bounds: Sequence[float], labels: Sequence[str]) ->
     return expr.otherwise(F.lit(labels[-1]))
 
 
-def changes(df: DataFrame, keys: Sequence[str], order: str, tracked: Sequence[str], previous_prefix: str = "prev_") -> DataFrame:
+def changes(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    tracked: Sequence[str],
+    previous_prefix: str = "prev_",
+) -> DataFrame:
     """Rows that start a new version: the key's first row, or a row whose tracked
     values differ NULL-safely from the key's previous observed row. Adds the
     previous values as ``prev_<column>`` (NULL on the first row)."""
@@ -56,7 +62,13 @@ def changes(df: DataFrame, keys: Sequence[str], order: str, tracked: Sequence[st
     return out.where(~F.col("_has_prev") | differs).drop("_has_prev")
 
 
-def close_intervals(starts: DataFrame, keys: Sequence[str], start: str, end: str = "valid_to", version: str = "version") -> DataFrame:
+def close_intervals(
+    starts: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str = "valid_to",
+    version: str = "version",
+) -> DataFrame:
     """Turn version starts into closed intervals: ``end`` is the next start minus
     one day (NULL for the last), ``version`` numbers versions 1, 2, ... within a key,
     and ``is_current`` is 1 for the open version."""
@@ -68,7 +80,13 @@ def close_intervals(starts: DataFrame, keys: Sequence[str], start: str, end: str
     )
 
 
-def mark_versions(daily: DataFrame, keys: Sequence[str], date: str, tracked: Sequence[str], version: str = "version") -> DataFrame:
+def mark_versions(
+    daily: DataFrame,
+    keys: Sequence[str],
+    date: str,
+    tracked: Sequence[str],
+    version: str = "version",
+) -> DataFrame:
     """Every snapshot day with the version it belongs to.
 
     Adds ``_start`` (the day starts a version: the key's first day, or tracked
@@ -87,7 +105,13 @@ def mark_versions(daily: DataFrame, keys: Sequence[str], date: str, tracked: Seq
     )
 
 
-def scd2(daily: DataFrame, keys: Sequence[str], date: str, tracked: Sequence[str], version: str = "version") -> DataFrame:
+def scd2(
+    daily: DataFrame,
+    keys: Sequence[str],
+    date: str,
+    tracked: Sequence[str],
+    version: str = "version",
+) -> DataFrame:
     """Type 2 history of ``tracked`` over a daily snapshot (one row per key and day).
 
     A version starts on a key's first day and on each day whose tracked values
@@ -102,7 +126,13 @@ def scd2(daily: DataFrame, keys: Sequence[str], date: str, tracked: Sequence[str
     return closed.withColumnRenamed(date, "valid_from")
 
 
-def version_days(daily: DataFrame, keys: Sequence[str], date: str, tracked: Sequence[str], version: str = "version") -> DataFrame:
+def version_days(
+    daily: DataFrame,
+    keys: Sequence[str],
+    date: str,
+    tracked: Sequence[str],
+    version: str = "version",
+) -> DataFrame:
     """Map each snapshot day to its version: keys, ``date``, ``version``, ``valid_from``.
 
     Within one build every fact row's (key, date) is a snapshot day, so facts
@@ -112,7 +142,13 @@ def version_days(daily: DataFrame, keys: Sequence[str], date: str, tracked: Sequ
     return mark_versions(daily, keys, date, tracked, version).select(*keys, date, version, "valid_from", *tracked)
 
 
-def check_history(versions: DataFrame, keys: Sequence[str], tracked: Sequence[str], version: str, surrogate: str) -> DataFrame:
+def check_history(
+    versions: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    version: str,
+    surrogate: str,
+) -> DataFrame:
     """Count, per natural key, breaks of the type 2 invariants: versions numbered
     1..n by start, each end the day before the next start, only the last open
     and current, adjacent versions different, surrogate keys unique.

@@ -23,7 +23,11 @@ BROADCAST_MAX_ROWS = 2_000_000
 NULL_KEY_BUCKETS = 512
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bounded_by: DataFrame | None = None) -> DataFrame:
+def maybe_broadcast(
+    df: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    bounded_by: DataFrame | None = None,
+) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The check reads at most ``max_rows + 1`` rows of ``bounded_by`` (default

@@ -34,9 +34,14 @@ def valid_on(versions: DataFrame, day: str | dt.date) -> DataFrame:
     return versions.where((F.col("valid_from") <= d) & (F.col("valid_to").isNull() | (F.col("valid_to") >= d)))
 
 
-def price_snapshot_at_date(spark: SparkSession, root: str, day: str = DEFAULT_SNAPSHOT_DATE) -> DataFrame:
+def price_snapshot_at_date(
+    spark: SparkSession,
+    root: str,
+    day: str = DEFAULT_SNAPSHOT_DATE,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Each product's price version valid on ``day``."""
-    dim = Warehouse(spark, root).dim_product
+    dim = (warehouse or Warehouse(spark, root)).dim_product
     return valid_on(dim, day).select("product_id", "product_sk", "unit_price", "valid_from")
 
 
@@ -46,9 +51,14 @@ WHERE valid_from <= DATE '{DEFAULT_SNAPSHOT_DATE}' AND (valid_to IS NULL OR vali
 """
 
 
-def tier_snapshot_at_date(spark: SparkSession, root: str, day: str = DEFAULT_SNAPSHOT_DATE) -> DataFrame:
+def tier_snapshot_at_date(
+    spark: SparkSession,
+    root: str,
+    day: str = DEFAULT_SNAPSHOT_DATE,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Customers per tier held on ``day``."""
-    dim = Warehouse(spark, root).dim_customer
+    dim = (warehouse or Warehouse(spark, root)).dim_customer
     return valid_on(dim, day).groupBy("tier").agg(F.count(F.lit(1)).alias("customers"))
 
 
@@ -59,9 +69,9 @@ GROUP BY tier
 """
 
 
-def tier_transitions(spark: SparkSession, root: str) -> DataFrame:
+def tier_transitions(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Monthly counts of customers entering the programme or changing tier."""
-    dim = Warehouse(spark, root).dim_customer
+    dim = (warehouse or Warehouse(spark, root)).dim_customer
     w = Window.partitionBy("customer_id").orderBy("customer_sk")
     moves = dim.select(
         month_start("valid_from").alias("month"),
@@ -79,9 +89,9 @@ SELECT month, from_tier, to_tier, count(*) AS transitions FROM (
 """
 
 
-def days_to_tier(spark: SparkSession, root: str) -> DataFrame:
+def days_to_tier(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """First purchase and the first days a customer reached Silver-or-better and Gold."""
-    tiers = retail.loyalty_tiers(Warehouse(spark, root).conformed)
+    tiers = retail.loyalty_tiers((warehouse or Warehouse(spark, root)).conformed)
     out = tiers.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order_date"),
         F.min(F.when(F.col("tier").isin("Silver", "Gold"), F.col("order_date"))).alias("silver_date"),
@@ -113,9 +123,9 @@ def _with_region(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     return left_lookup(fact, dim_store.select("store_id", "region"), ["store_id"])
 
 
-def revenue_by_region_month(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_region_month(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lines, revenue and distinct buying customers per store region and month."""
-    w = Warehouse(spark, root)
+    w = (warehouse or Warehouse(spark, root))
     fact = w.fact_sales.where(F.col("order_date").isNotNull()).select("store_id", "order_date", "customer_id", "total_amount")
     dated = _with_region(fact, w.dim_store).select(
         "region",
@@ -138,9 +148,9 @@ WHERE f.order_date IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
-def revenue_by_channel_weekday(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_channel_weekday(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lines and revenue per line channel and weekday."""
-    fact = Warehouse(spark, root).fact_sales.where(F.col("order_date").isNotNull())
+    fact = (warehouse or Warehouse(spark, root)).fact_sales.where(F.col("order_date").isNotNull())
     return (
         fact.select("channel", day_name("order_date").alias("day_of_week"), is_weekend("order_date").alias("is_weekend"), "total_amount")
         .groupBy("channel", "day_of_week")
@@ -156,9 +166,9 @@ FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1, 2
 """
 
 
-def revenue_by_product_version(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_product_version(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lines, units and revenue per product price version."""
-    fact = Warehouse(spark, root).fact_sales.where(F.col("product_key").isNotNull())
+    fact = (warehouse or Warehouse(spark, root)).fact_sales.where(F.col("product_key").isNotNull())
     return fact.groupBy("product_id", "product_sk").agg(
         F.max("product_key").alias("product_key"),
         F.count(F.lit(1)).alias("lines"),
@@ -190,8 +200,8 @@ def lifetime_values(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     return left_lookup(per_customer, current, ["customer_id"])
 
 
-def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+def customer_lifetime_value(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    w = (warehouse or Warehouse(spark, root))
     return lifetime_values(w.fact_sales, w.dim_customer)
 
 
@@ -203,9 +213,9 @@ FROM fact_sales f WHERE f.customer_id IS NOT NULL GROUP BY f.customer_id
 """
 
 
-def product_version_counts(spark: SparkSession, root: str) -> DataFrame:
+def product_version_counts(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Versions per product, first sale day, current price and since when."""
-    dim = Warehouse(spark, root).dim_product
+    dim = (warehouse or Warehouse(spark, root)).dim_product
     current = F.col("is_current") == 1
     return dim.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("versions"),
@@ -222,7 +232,12 @@ SELECT product_id, count(*) AS versions, min(valid_from) AS first_valid_from,
 FROM dim_product GROUP BY product_id
 """
 
-def top_products_by_quarter(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_products_by_quarter(
+    spark: SparkSession,
+    root: str,
+    k: int = 10,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """The ``k`` best-selling products by revenue per calendar quarter (ties: smaller id first).
 
     Revenue is aggregated per quarter and product first. The ranking filter
@@ -230,7 +245,7 @@ def top_products_by_quarter(spark: SparkSession, root: str, k: int = 10) -> Data
     shuffle by quarter (``WindowGroupLimit``), so a quarter's final ranking
     sees at most ``k`` rows per task, never all of its products.
     """
-    fact = Warehouse(spark, root).fact_sales.where(F.col("order_date").isNotNull())
+    fact = (warehouse or Warehouse(spark, root)).fact_sales.where(F.col("order_date").isNotNull())
     sales = (
         fact.select(F.year("order_date").cast("int").alias("year"), F.quarter("order_date").cast("int").alias("quarter"), "product_id", "total_amount")
         .groupBy("year", "quarter", "product_id")
@@ -257,9 +272,9 @@ def _buying_months(fact: DataFrame) -> DataFrame:
     )
 
 
-def monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+def monthly_active_customers(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Distinct buying customers per month, and how many bought for the first time."""
-    months = _buying_months(Warehouse(spark, root).fact_sales).distinct()
+    months = _buying_months((warehouse or Warehouse(spark, root)).fact_sales).distinct()
     active = months.groupBy("month").agg(F.count(F.lit(1)).alias("active_customers"))
     first = months.groupBy("customer_id").agg(F.min("month").alias("month")).groupBy("month").agg(F.count(F.lit(1)).alias("new_customers"))
     return active.join(first, "month", "left").select(
@@ -277,9 +292,9 @@ FROM months m GROUP BY m.month
 """
 
 
-def store_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
+def store_revenue_ranking(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stores ranked within region by yearly revenue; ties share a rank."""
-    w = Warehouse(spark, root)
+    w = (warehouse or Warehouse(spark, root))
     fact = w.fact_sales.where(F.col("store_id").isNotNull() & F.col("order_date").isNotNull())
     yearly = fact.groupBy(F.year("order_date").cast("int").alias("year"), "store_id").agg(_revenue().alias("revenue"))
     with_region = _with_region(yearly, w.dim_store)
@@ -300,13 +315,13 @@ FROM (SELECT CAST(year(f.order_date) AS INTEGER) AS year, f.store_id, s.region,
 DISTINCT_RSD = 0.01
 
 
-def approx_monthly_customers(spark: SparkSession, root: str) -> DataFrame:
+def approx_monthly_customers(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Exact lines and HyperLogLog++ estimated distinct customers per month.
 
     Sketches merge map-side, so each task ships a few kilobytes per month
     whatever the data size, and the estimate does not depend on row order.
     """
-    fact = Warehouse(spark, root).fact_sales.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    fact = (warehouse or Warehouse(spark, root)).fact_sales.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     return fact.groupBy(month_start("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("customer_id", rsd=DISTINCT_RSD).cast("double").alias("estimated_customers"),
@@ -317,18 +332,18 @@ def approx_monthly_customers(spark: SparkSession, root: str) -> DataFrame:
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_spend_percentiles(spark: SparkSession, root: str) -> DataFrame:
+def approx_spend_percentiles(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Approximate median, 90th and 99th percentile of lifetime spend per current tier."""
-    w = Warehouse(spark, root)
+    w = (warehouse or Warehouse(spark, root))
     clv = lifetime_values(w.fact_sales, w.dim_customer).where(F.col("current_tier").isNotNull())
     q = F.percentile_approx("lifetime_spend", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     out = clv.groupBy(F.col("current_tier").alias("tier")).agg(F.count(F.lit(1)).alias("customers"), q.alias("_q"))
     return out.select("tier", "customers", *[F.col("_q")[i].cast(AMOUNT).alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-def late_revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+def late_revenue_restatement(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per business day: revenue known by the end of the next day versus final revenue."""
-    w = Warehouse(spark, root)
+    w = (warehouse or Warehouse(spark, root))
     passing = w.flagged.where(~F.col("dq_failed"))
     lines = retail.conform(passing, keep=("source_file",)).where(F.col("order_date").isNotNull())
     files = maybe_broadcast(w.landing_files.select(F.col("file_path").alias("source_file"), "landed_at"))
@@ -361,10 +376,10 @@ FROM counted GROUP BY order_date
 """
 
 
-def repeat_line_impact(spark: SparkSession, root: str) -> DataFrame:
+def repeat_line_impact(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per tier on the day of purchase: fact lines, lines that repeat an identical
     earlier line, and the amount those repeats add."""
-    fact = Warehouse(spark, root).fact_with("tier")
+    fact = (warehouse or Warehouse(spark, root)).fact_with("tier")
     copies = fact.groupBy(*fact.columns).agg(F.count(F.lit(1)).alias("_n"))
     repeats = F.col("_n") - F.lit(1)
     return copies.groupBy("tier").agg(
@@ -381,13 +396,13 @@ FROM (SELECT *, count(*) AS n FROM fact_full GROUP BY ALL) GROUP BY tier
 """
 
 
-def tier_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+def tier_revenue_by_month(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per month and tier held on the day of purchase: lines, revenue and buying customers.
 
     Like ``revenue_by_tier``, computed from one per-customer-day aggregate whose
     lines and revenue ride along the running spend.
     """
-    conformed = Warehouse(spark, root).conformed
+    conformed = (warehouse or Warehouse(spark, root)).conformed
     per_day = conformed.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).groupBy("customer_id", "order_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("total_amount").alias("revenue"),
@@ -409,10 +424,10 @@ FROM fact_full WHERE tier IS NOT NULL GROUP BY 1, 2
 """
 
 
-def price_version_lengths(spark: SparkSession, root: str) -> DataFrame:
+def price_version_lengths(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """How long each product's prices last: versions, closed versions, and the
     shortest, longest and mean length in days of its closed versions."""
-    dim = Warehouse(spark, root).dim_product
+    dim = (warehouse or Warehouse(spark, root)).dim_product
     days = F.datediff("valid_to", "valid_from") + F.lit(1)
     return dim.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("versions"),

@@ -11,7 +11,6 @@ return its report.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
@@ -70,25 +69,34 @@ def run_quality(
     return read_table(spark, report_path)
 
 
-def run_star_build(spark: SparkSession, staged: DataFrame, star_root: str, inputs: Iterable[str]) -> tuple[str, dict[str, int]]:
+def run_star_build(
+    spark: SparkSession,
+    staged: DataFrame,
+    star_root: str,
+    inputs: Iterable[str],
+) -> tuple[str, dict[str, int]]:
     """Build and publish the five star tables from staged lines.
 
-    Dimensions and fact come from the same conformed input, written once as a
-    work table in the new version's folder (this cuts lineage and lets each
-    table read only the columns it needs); the five tables become visible
-    together (see ``sources.publish``).
+    Dimensions and fact come from the same conformed lines, which are
+    published first as ``conformed_lines`` (this cuts lineage, lets each table
+    read only the columns it needs, and serves later reports); the tables of a
+    build become visible together (see ``sources.publish``). The counts
+    returned are those of the five star tables.
     """
-    work = f"{star_root.rstrip('/')}/work/{uuid.uuid4().hex}/conformed"
-    write_table(retail.conform(spread_if_few_splits(staged)), work, inputs=inputs)
-    conformed = read_table(spark, work, CONFORMED_SCHEMA)
+
+    def from_conformed(build):
+        return lambda paths: build(read_table(spark, paths["conformed_lines"], CONFORMED_SCHEMA))
+
     tables = {
-        "dim_date": retail.date_dimension(conformed),
-        "dim_store": retail.store_dimension(conformed),
-        "dim_product": retail.product_dimension(conformed),
-        "dim_customer": retail.customer_dimension(conformed),
-        "fact_sales": retail.fact_sales(conformed),
+        "conformed_lines": retail.conform(spread_if_few_splits(staged)),
+        "dim_date": from_conformed(retail.date_dimension),
+        "dim_store": from_conformed(retail.store_dimension),
+        "dim_product": from_conformed(retail.product_dimension),
+        "dim_customer": from_conformed(retail.customer_dimension),
+        "fact_sales": from_conformed(retail.fact_sales),
     }
-    return publish_tables(spark, tables, star_root, inputs)
+    version, counts = publish_tables(spark, tables, star_root, inputs)
+    return version, {name: counts[name] for name in STAR_TABLES}
 
 
 def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

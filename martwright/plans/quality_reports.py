@@ -23,41 +23,41 @@ from martwright.schema import LINE_COLUMNS
 FIXED_PRODUCT_DOMAIN = [str(i) for i in range(1, 501)]
 
 
-def flagged_rows(spark: SparkSession, root: str) -> DataFrame:
+def flagged_rows(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every raw line with ``dq_failed`` and the comma-joined names of broken rules."""
-    return Warehouse(spark, root).flagged.select(*LINE_COLUMNS, "source_file", "dq_failed", "failed_rules")
+    return (warehouse or Warehouse(spark, root)).flagged.select(*LINE_COLUMNS, "source_file", "dq_failed", "failed_rules")
 
 
 FLAGGED_ROWS_SQL = WAREHOUSE_SQL + "SELECT * FROM flagged"
 
 
-def staging_rows(spark: SparkSession, root: str) -> DataFrame:
+def staging_rows(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lines that break no rule, as text, without lineage."""
-    return Warehouse(spark, root).staged
+    return (warehouse or Warehouse(spark, root)).staged
 
 
 STAGING_ROWS_SQL = WAREHOUSE_SQL + "SELECT * FROM staged"
 
 
-def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_rows(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lines that break a rule, with source file and rule names."""
-    return Warehouse(spark, root).quarantined
+    return (warehouse or Warehouse(spark, root)).quarantined
 
 
 QUARANTINE_ROWS_SQL = WAREHOUSE_SQL + "SELECT * FROM quarantined"
 
 
-def quarantine_by_rule(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_by_rule(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Failing lines per combination of broken rules."""
-    return Warehouse(spark, root).quarantined.groupBy("failed_rules").agg(F.count(F.lit(1)).alias("line_count"))
+    return (warehouse or Warehouse(spark, root)).quarantined.groupBy("failed_rules").agg(F.count(F.lit(1)).alias("line_count"))
 
 
 QUARANTINE_BY_RULE_SQL = WAREHOUSE_SQL + "SELECT failed_rules, count(*) AS line_count FROM quarantined GROUP BY 1"
 
 
-def null_profile(spark: SparkSession, root: str) -> DataFrame:
+def null_profile(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """NULL and blank counts of the ten line columns, in one pass."""
-    return null_counts(Warehouse(spark, root).lines, LINE_COLUMNS)
+    return null_counts((warehouse or Warehouse(spark, root)).lines, LINE_COLUMNS)
 
 
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(
@@ -67,9 +67,9 @@ NULL_PROFILE_SQL = "\nUNION ALL\n".join(
 )
 
 
-def duplicate_order_ids(spark: SparkSession, root: str) -> DataFrame:
+def duplicate_order_ids(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Order ids (exact text, NULL as one id) on two or more lines, with how many distinct contents share each."""
-    return duplicate_keys(Warehouse(spark, root).lines, ["order_id"], LINE_COLUMNS)
+    return duplicate_keys((warehouse or Warehouse(spark, root)).lines, ["order_id"], LINE_COLUMNS)
 
 
 DUPLICATE_ORDER_IDS_SQL = f"""
@@ -79,9 +79,9 @@ GROUP BY order_id HAVING sum(n) > 1
 """
 
 
-def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+def exact_duplicate_rows(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Line contents delivered more than once, with copies and distinct files."""
-    return exact_duplicates(Warehouse(spark, root).lines, LINE_COLUMNS, "source_file")
+    return exact_duplicates((warehouse or Warehouse(spark, root)).lines, LINE_COLUMNS, "source_file")
 
 
 EXACT_DUPLICATE_ROWS_SQL = f"""
@@ -90,10 +90,10 @@ FROM order_lines GROUP BY ALL HAVING count(*) > 1
 """
 
 
-def domain_violations(spark: SparkSession, root: str) -> DataFrame:
+def domain_violations(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lines per product id text outside the fixed list "1" to "500" (exact text; NULL is not a violation)."""
     rule = in_domain("product_id", FIXED_PRODUCT_DOMAIN)
-    return Warehouse(spark, root).lines.where(rule.broken).groupBy("product_id").agg(F.count(F.lit(1)).alias("line_count"))
+    return (warehouse or Warehouse(spark, root)).lines.where(rule.broken).groupBy("product_id").agg(F.count(F.lit(1)).alias("line_count"))
 
 
 DOMAIN_VIOLATIONS_SQL = """
@@ -104,10 +104,10 @@ GROUP BY 1
 """
 
 
-def orphan_product_rows(spark: SparkSession, root: str) -> DataFrame:
+def orphan_product_rows(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Unknown product id texts with their line counts, and whether trimming and
     dropping zero padding or a ``.0`` would make them a catalog id."""
-    w = Warehouse(spark, root)
+    w = (warehouse or Warehouse(spark, root))
     orphans = (
         w.flagged.where(F.col("failed_rules").contains("product_id_unknown"))
         .groupBy("product_id")
@@ -139,10 +139,10 @@ _TYPED_COLUMNS = {
 }
 
 
-def unparseable_values(spark: SparkSession, root: str) -> DataFrame:
+def unparseable_values(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per typed column: values present, values that would silently become NULL
     when conformed, and how many distinct such texts there are."""
-    lines = Warehouse(spark, root).lines
+    lines = (warehouse or Warehouse(spark, root)).lines
     cells = F.explode(
         F.array(
             *[
@@ -195,9 +195,9 @@ def _unparseable_sql() -> str:
 UNPARSEABLE_VALUES_SQL = _unparseable_sql()
 
 
-def channel_mismatch(spark: SparkSession, root: str) -> DataFrame:
+def channel_mismatch(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lines whose own channel text differs from their channel folder, and whether cleanup would reconcile them."""
-    lines = Warehouse(spark, root).lines.select("channel", path_segment("source_file", "channel").alias("folder_channel"))
+    lines = (warehouse or Warehouse(spark, root)).lines.select("channel", path_segment("source_file", "channel").alias("folder_channel"))
     cleaned = F.regexp_replace(F.lower(F.regexp_replace("channel", r"^\s+|\s+$", "")), " ", "-")
     return (
         lines.where(~F.col("channel").eqNullSafe(F.col("folder_channel")))
@@ -217,9 +217,9 @@ GROUP BY 1, 2
 """
 
 
-def late_arriving_lines(spark: SparkSession, root: str) -> DataFrame:
+def late_arriving_lines(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Distribution of days between a line's order date and its date folder."""
-    lines = Warehouse(spark, root).lines
+    lines = (warehouse or Warehouse(spark, root)).lines
     lag = F.datediff(strict_date(path_segment("source_file", "date")), strict_date("order_date")).cast("int")
     return lines.select(lag.alias("lag_days")).where(F.col("lag_days").isNotNull()).groupBy("lag_days").agg(
         F.count(F.lit(1)).alias("line_count")
@@ -239,14 +239,14 @@ GROUP BY 1
 """
 
 
-def catalog_mismatch(spark: SparkSession, root: str) -> DataFrame:
+def catalog_mismatch(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Products whose name or category on lines differs from the catalog, split
     into real differences and case, spacing or Unicode-form noise.
 
     Lines are first reduced to distinct (product, name, category) texts, so the
     Unicode normalisation runs once per distinct text, not once per line.
     """
-    w = Warehouse(spark, root)
+    w = (warehouse or Warehouse(spark, root))
     variants = w.lines.groupBy("product_id", "product_name", "category").agg(F.count(F.lit(1)).alias("n"))
     catalog = w.products.select(
         F.col("product_id").cast("string").alias("product_id"),
@@ -303,9 +303,9 @@ WHERE name_exact > 0 OR category_exact > 0
 """
 
 
-def quality_by_day(spark: SparkSession, root: str) -> DataFrame:
+def quality_by_day(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lines, passing and failing lines, and fail rate per date and channel folder."""
-    flagged = Warehouse(spark, root).flagged
+    flagged = (warehouse or Warehouse(spark, root)).flagged
     out = (
         flagged.select(
             path_segment("source_file", "date").alias("folder_date"),
@@ -333,9 +333,9 @@ FROM flagged GROUP BY 1, 2
 """
 
 
-def unsold_products(spark: SparkSession, root: str) -> DataFrame:
+def unsold_products(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Catalog products that no passing line sold (exact decimal id text)."""
-    w = Warehouse(spark, root)
+    w = (warehouse or Warehouse(spark, root))
     sold = w.staged.select("product_id").distinct()
     products = w.products.withColumn("_text", F.col("product_id").cast("string"))
     return products.join(sold, products["_text"] == sold["product_id"], "left_anti").select(
@@ -349,10 +349,10 @@ WHERE CAST(product_id AS VARCHAR) NOT IN (SELECT product_id FROM staged)
 """
 
 
-def landing_lineage(spark: SparkSession, root: str) -> DataFrame:
+def landing_lineage(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lines and passing lines per listed landing file (files without lines
     included), plus one row for lines whose file is not listed."""
-    w = Warehouse(spark, root)
+    w = (warehouse or Warehouse(spark, root))
     per_file = w.flagged.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("_lines"), F.count_if(~F.col("dq_failed")).alias("_passed")
     )
@@ -377,9 +377,9 @@ GROUP BY 1, 2, 3
 _EXPECTED_HEADER = LINE_COLUMNS
 
 
-def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
+def landing_file_audit(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Landing files with a wrong header, no lines, or arrival more than a day after their folder date."""
-    w = Warehouse(spark, root)
+    w = (warehouse or Warehouse(spark, root))
     names = F.transform(F.split(F.col("header"), ","), lambda x: F.lower(F.regexp_replace(x, r"^\s+|\s+$", "")))
     expected = F.array(*[F.lit(c) for c in _EXPECTED_HEADER])
     header_ok = F.coalesce(names == expected, F.lit(False))
@@ -406,8 +406,8 @@ WHERE NOT header_ok OR empty OR coalesce(late_days > 1, false)
 """
 
 
-def landing_preview(spark: SparkSession, root: str, rows: int = 5) -> DataFrame:
+def landing_preview(spark: SparkSession, root: str, rows: int = 5, warehouse: Warehouse | None = None) -> DataFrame:
     """The schema (printed) and ``rows`` arbitrary complete raw lines."""
-    lines = Warehouse(spark, root).lines
+    lines = (warehouse or Warehouse(spark, root)).lines
     print(lines.schema.treeString())
     return lines.limit(rows)

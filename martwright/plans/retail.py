@@ -288,7 +288,12 @@ def fact_sales(conformed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return with_both.select(*FACT_COLUMNS, *extra)
 
 
-def fact_from_dimensions(conformed: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def fact_from_dimensions(
+    conformed: DataFrame,
+    dim_product: DataFrame,
+    dim_customer: DataFrame,
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
     """The fact table from already-built history dimensions, by point-in-time join."""
     with_product = as_of_product(conformed, dim_product)
     with_both = as_of_customer(with_product, dim_customer, strategy="range")

@@ -18,57 +18,57 @@ from martwright.plans.warehouse import Warehouse
 from martwright.schema import AMOUNT, MONEY
 
 
-def conformed_orders(spark: SparkSession, root: str) -> DataFrame:
+def conformed_orders(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Staged lines with typed ids, quantity, price, date and line amount."""
-    return Warehouse(spark, root).conformed
+    return (warehouse or Warehouse(spark, root)).conformed
 
 
 CONFORMED_ORDERS_SQL = WAREHOUSE_SQL + "SELECT * FROM conformed"
 
 
-def daily_min_price(spark: SparkSession, root: str) -> DataFrame:
+def daily_min_price(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lowest price per product and day sold."""
-    return retail.daily_min_price(Warehouse(spark, root).conformed)
+    return retail.daily_min_price((warehouse or Warehouse(spark, root)).conformed)
 
 
 DAILY_MIN_PRICE_SQL = WAREHOUSE_SQL + "SELECT * FROM daily_price"
 
 
-def daily_spend(spark: SparkSession, root: str) -> DataFrame:
+def daily_spend(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Spend per customer and day bought."""
-    return retail.daily_spend(Warehouse(spark, root).conformed)
+    return retail.daily_spend((warehouse or Warehouse(spark, root)).conformed)
 
 
 DAILY_SPEND_SQL = WAREHOUSE_SQL + "SELECT * FROM daily_spend"
 
 
-def running_spend(spark: SparkSession, root: str) -> DataFrame:
+def running_spend(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lifetime spend per customer up to and including each day bought."""
-    return retail.running_spend(Warehouse(spark, root).conformed)
+    return retail.running_spend((warehouse or Warehouse(spark, root)).conformed)
 
 
 RUNNING_SPEND_SQL = WAREHOUSE_SQL + "SELECT * FROM running_spend"
 
 
-def loyalty_tier(spark: SparkSession, root: str) -> DataFrame:
+def loyalty_tier(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Tier held at the end of each day bought."""
-    return retail.loyalty_tiers(Warehouse(spark, root).conformed)
+    return retail.loyalty_tiers((warehouse or Warehouse(spark, root)).conformed)
 
 
 LOYALTY_TIER_SQL = WAREHOUSE_SQL + "SELECT * FROM tiers"
 
 
-def price_changes(spark: SparkSession, root: str) -> DataFrame:
+def price_changes(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Days that start a new price version, with the previous observed price."""
-    return retail.price_changes(Warehouse(spark, root).conformed)
+    return retail.price_changes((warehouse or Warehouse(spark, root)).conformed)
 
 
 PRICE_CHANGES_SQL = WAREHOUSE_SQL + "SELECT * FROM price_starts"
 
 
-def store_price_history(spark: SparkSession, root: str) -> DataFrame:
+def store_price_history(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type 2 price history per product and store: the history builder on a composite key."""
-    conformed = Warehouse(spark, root).conformed
+    conformed = (warehouse or Warehouse(spark, root)).conformed
     keys = ["product_id", "store_id"]
     daily = snapshot(conformed, keys, "order_date", [F.min("unit_price").cast(MONEY).alias("unit_price")])
     versions = scd2(daily, keys, "order_date", ["unit_price"], "version")
@@ -91,45 +91,45 @@ FROM sp_starts WINDOW w AS (PARTITION BY product_id, store_id ORDER BY valid_fro
 """
 
 
-def date_spine(spark: SparkSession, root: str) -> DataFrame:
+def date_spine(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every day from the first to the last order date."""
-    return retail.order_date_spine(Warehouse(spark, root).conformed)
+    return retail.order_date_spine((warehouse or Warehouse(spark, root)).conformed)
 
 
 DATE_SPINE_SQL = WAREHOUSE_SQL + "SELECT * FROM date_spine"
 
 
-def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_date
+def dim_date(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return (warehouse or Warehouse(spark, root)).dim_date
 
 
 DIM_DATE_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_date"
 
 
-def dim_store(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_store
+def dim_store(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return (warehouse or Warehouse(spark, root)).dim_store
 
 
 DIM_STORE_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_store"
 
 
-def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_product
+def dim_product(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return (warehouse or Warehouse(spark, root)).dim_product
 
 
 DIM_PRODUCT_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_product"
 
 
-def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_customer
+def dim_customer(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return (warehouse or Warehouse(spark, root)).dim_customer
 
 
 DIM_CUSTOMER_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_customer"
 
 
-def as_of_product(spark: SparkSession, root: str) -> DataFrame:
+def as_of_product(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each staged line with the price version valid on its date (interval matching)."""
-    w = Warehouse(spark, root)
+    w = (warehouse or Warehouse(spark, root))
     out = retail.as_of_product(w.conformed, w.dim_product, strategy="range")
     return out.select("order_id", "product_id", "order_date", "product_sk", "product_key", "version_price")
 
@@ -137,9 +137,9 @@ def as_of_product(spark: SparkSession, root: str) -> DataFrame:
 AS_OF_PRODUCT_SQL = WAREHOUSE_SQL + "SELECT order_id, product_id, order_date, product_sk, product_key, version_price FROM fact_full"
 
 
-def as_of_customer(spark: SparkSession, root: str) -> DataFrame:
+def as_of_customer(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each staged line with the tier version valid on its date (carry-forward strategy)."""
-    w = Warehouse(spark, root)
+    w = (warehouse or Warehouse(spark, root))
     out = retail.as_of_customer(w.conformed, w.dim_customer, strategy="carry")
     return out.select("order_id", "customer_id", "order_date", "customer_sk", "customer_key", "tier")
 
@@ -147,9 +147,9 @@ def as_of_customer(spark: SparkSession, root: str) -> DataFrame:
 AS_OF_CUSTOMER_SQL = WAREHOUSE_SQL + "SELECT order_id, customer_id, order_date, customer_sk, customer_key, tier FROM fact_full"
 
 
-def dimension_lookup(spark: SparkSession, root: str) -> DataFrame:
+def dimension_lookup(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each staged line with its store's city and region and its date's calendar attributes."""
-    w = Warehouse(spark, root)
+    w = (warehouse or Warehouse(spark, root))
     lines = w.conformed.select("order_id", "store_id", "order_date")
     # Both dimensions are derived in this plan; adaptive execution broadcasts
     # them at runtime when their measured size is small.
@@ -168,16 +168,16 @@ FROM conformed c LEFT JOIN dim_store s ON c.store_id = s.store_id LEFT JOIN dim_
 """
 
 
-def fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).fact_sales
+def fact_sales(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    return (warehouse or Warehouse(spark, root)).fact_sales
 
 
 FACT_SALES_SQL = WAREHOUSE_SQL + "SELECT * FROM fact_sales"
 
 
-def revenue_by_tier(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_tier(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lines and revenue per loyalty tier held on the day of purchase."""
-    return retail.revenue_by_tier(Warehouse(spark, root).conformed)
+    return retail.revenue_by_tier((warehouse or Warehouse(spark, root)).conformed)
 
 
 REVENUE_BY_TIER_SQL = WAREHOUSE_SQL + """
@@ -186,9 +186,9 @@ FROM fact_full WHERE tier IS NOT NULL GROUP BY tier
 """
 
 
-def fact_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+def fact_reconciliation(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """One row reconciling raw, staged, quarantined and fact lines in counts and money."""
-    w = Warehouse(spark, root)
+    w = (warehouse or Warehouse(spark, root))
     raw = w.flagged.agg(
         F.count(F.lit(1)).alias("raw_lines"),
         F.count_if(~F.col("dq_failed")).cast("bigint").alias("staged_lines"),
@@ -241,9 +241,9 @@ def _integrity(name: str, dim: DataFrame, key: str, tracked: str, version: str,
     )
 
 
-def scd2_integrity(spark: SparkSession, root: str) -> DataFrame:
+def scd2_integrity(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Natural keys, versions, current versions and keys breaking a type 2 invariant, per history dimension."""
-    w = Warehouse(spark, root)
+    w = (warehouse or Warehouse(spark, root))
     return _integrity("dim_product", w.dim_product, "product_id", "unit_price", "product_sk", "product_key").unionByName(
         _integrity("dim_customer", w.dim_customer, "customer_id", "tier", "customer_sk", "customer_key")
     )
@@ -257,9 +257,9 @@ SELECT 'dim_customer', count(DISTINCT customer_id), count(*), count(*) FILTER (W
 """
 
 
-def unresolved_fact_rows(spark: SparkSession, root: str) -> DataFrame:
+def unresolved_fact_rows(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Fact lines with missing parts, per combination of what is missing."""
-    fact = Warehouse(spark, root).fact_sales
+    fact = (warehouse or Warehouse(spark, root)).fact_sales
     flags = {
         "no_customer": F.col("customer_id").isNull(),
         "no_store": F.col("store_id").isNull(),
@@ -291,9 +291,9 @@ GROUP BY 1, 2, 3, 4, 5
 """
 
 
-def price_paid_vs_dimension(spark: SparkSession, root: str) -> DataFrame:
+def price_paid_vs_dimension(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per product: lines, lines paying exactly the version price, and the largest gap above it."""
-    fact = Warehouse(spark, root).fact_with("version_price")
+    fact = (warehouse or Warehouse(spark, root)).fact_with("version_price")
     both = fact.where(F.col("unit_price").isNotNull() & F.col("version_price").isNotNull())
     return both.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -64,7 +64,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", inputs: Iterable
     writer.save(path)
 
 
-def write_split(passed: DataFrame, failed: DataFrame, passed_path: str, failed_path: str, inputs: Iterable[str] = ()) -> None:
+def write_split(
+    passed: DataFrame,
+    failed: DataFrame,
+    passed_path: str,
+    failed_path: str,
+    inputs: Iterable[str] = (),
+) -> None:
     """Replace both sides of a split, each even when it has no rows, so an
     earlier run's rows never survive next to this run's."""
     ensure_disjoint([passed_path, failed_path], inputs)
