@@ -73,7 +73,7 @@ def duplicate_order_ids(spark: SparkSession, root: str, warehouse: Warehouse | N
 
 
 DUPLICATE_ORDER_IDS_SQL = f"""
-SELECT order_id, sum(n) AS line_count, count(*) AS variant_count
+SELECT order_id, CAST(sum(n) AS BIGINT) AS line_count, count(*) AS variant_count
 FROM (SELECT {', '.join(LINE_COLUMNS)}, count(*) AS n FROM order_lines GROUP BY ALL)
 GROUP BY order_id HAVING sum(n) > 1
 """
