@@ -3,8 +3,11 @@
 Row counters are plain sums of per-batch counts. The duplicated-id counter
 needs memory across batches: Spark's state store keeps, per order id, how many
 lines carried it so far, and an id adds one duplicate exactly when its count
-first reaches two, in whichever batch that happens. State survives restarts
-with the checkpoint; at large scale use the RocksDB state store provider.
+first reaches two, in whichever batch that happens. Lines without an id (one
+value for this counter, and often the largest group) are spread over many
+state groups instead, and their duplicate is decided from the running count
+of such lines. State survives restarts with the checkpoint; at large scale
+use the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martwright.plans import retail
+from martwright.schema import LINE_COLUMNS
 from martwright.streaming.sinks import write_batch
 
 COUNTERS = [
@@ -43,29 +48,39 @@ _DELTA_SCHEMA = T.StructType(
 _STATE_SCHEMA = T.StructType([T.StructField("lines_seen", T.LongType())])
 
 
+# Lines without an order id are spread over this many state groups; their
+# duplicate (NULL counts as one id) is decided from the running NULL count.
+NULL_ID_BUCKETS = 64
+
+
 def _id_counter(flags: list[str]):
     """The per-id state function. Built as a closure so that it travels to the
     Python workers by value and needs no import of this package there."""
 
     def count_id(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Per order id and batch: the batch's counts, and 1 duplicate when the
-        id's running line count reaches two in this batch."""
-        seen = state.get[0] if state.exists else 0
+        id's running line count reaches two in this batch. Groups of lines
+        without an id only report their counts."""
         rows = 0
         sums = dict.fromkeys(flags, 0)
         for pdf in batches:
             rows += len(pdf)
             for f in flags:
                 sums[f] += int(pdf[f].sum())
-        total = seen + rows
-        state.update((total,))
+        if key[0] is None:
+            duplicate = 0
+        else:
+            seen = state.get[0] if state.exists else 0
+            total = seen + rows
+            state.update((total,))
+            duplicate = int(seen < 2 <= total)
         yield pd.DataFrame(
             [
                 {
                     "total_rows": rows,
                     "null_order_id": rows if key[0] is None else 0,
                     **sums,
-                    "duplicate_order_ids": int(seen < 2 <= total),
+                    "duplicate_order_ids": duplicate,
                 }
             ]
         )
@@ -79,27 +94,45 @@ def start_quality_counters(
     """Start a query that appends each batch's counter increments to ``out_root/deltas``."""
     flagged = retail.flag_lines(lines, products)
     rules = F.col("failed_rules")
+    null_bucket = F.when(
+        F.col("order_id").isNull(), F.pmod(F.xxhash64(*LINE_COLUMNS, "source_file"), F.lit(NULL_ID_BUCKETS))
+    ).otherwise(F.lit(-1))
     narrow = flagged.select(
         "order_id",
+        null_bucket.alias("_null_bucket"),
         F.col("customer_id").isNull().cast("int").alias("null_customer_id"),
         F.col("product_id").isNull().cast("int").alias("null_product_id"),
         F.col("store_id").isNull().cast("int").alias("null_store_id"),
         F.array_contains(F.split(rules, ","), F.lit("product_id_unknown")).cast("int").alias("invalid_product_ids"),
         F.col("dq_failed").cast("int").alias("failed_rows"),
     )
-    per_id = narrow.groupBy("order_id").applyInPandasWithState(
+    per_id = narrow.groupBy("order_id", "_null_bucket").applyInPandasWithState(
         _id_counter(list(_FLAGS)), _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     out = out_root.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in _DELTA_SCHEMA.names]), f"{out}/deltas", batch_id)
+        totals = batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in _DELTA_SCHEMA.names])
+        before = _null_lines_before(batch.sparkSession, f"{out}/deltas", batch_id)
+        after = F.lit(before) + F.col("null_order_id")
+        null_duplicate = ((F.lit(before) < 2) & (after >= 2)).cast("bigint")
+        totals = totals.withColumn("duplicate_order_ids", F.col("duplicate_order_ids") + null_duplicate)
+        write_batch(totals, f"{out}/deltas", batch_id)
 
     writer = per_id.writeStream.outputMode("append").foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def _null_lines_before(spark: SparkSession, deltas: str, batch_id: int) -> int:
+    """Lines without an order id in the committed batches before ``batch_id`` (one small row per batch)."""
+    try:
+        previous = spark.read.parquet(deltas).where(F.col("batch_id") < batch_id)
+    except AnalysisException:
+        return 0
+    return int(previous.agg(F.coalesce(F.sum("null_order_id"), F.lit(0))).collect()[0][0])
+
+
 def current_counters(spark: SparkSession, out_root: str) -> DataFrame:
     """The nine counters over every line received so far (one row)."""
     deltas = spark.read.parquet(f"{out_root.rstrip('/')}/deltas")
