@@ -119,8 +119,8 @@ def daily_min_price(conformed: DataFrame) -> DataFrame:
 def price_changes(conformed: DataFrame) -> DataFrame:
     """Days on which a product's daily price starts a new version, with the previous observed price."""
     starts = changes(daily_min_price(conformed), ["product_id"], "order_date", ["unit_price"])
-    return starts.select("product_id", F.col("order_date").alias("valid_from"), "unit_price", "prev_unit_price").withColumnRenamed(
-        "prev_unit_price", "prev_price"
+    return starts.select(
+        "product_id", F.col("order_date").alias("valid_from"), "unit_price", F.col("prev_unit_price").alias("prev_price")
     )
 
 
