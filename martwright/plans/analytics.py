@@ -201,6 +201,7 @@ def lifetime_values(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 def customer_lifetime_value(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Per customer: first and last purchase, lines, lifetime spend and current loyalty tier."""
     w = (warehouse or Warehouse(spark, root))
     return lifetime_values(w.fact_sales, w.dim_customer)
 

@@ -100,6 +100,7 @@ DATE_SPINE_SQL = WAREHOUSE_SQL + "SELECT * FROM date_spine"
 
 
 def dim_date(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The calendar dimension: every day from the first to the last order date, with its attributes."""
     return (warehouse or Warehouse(spark, root)).dim_date
 
 
@@ -107,6 +108,7 @@ DIM_DATE_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_date"
 
 
 def dim_store(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The store dimension: one row per store id seen, with placeholder name, city and region."""
     return (warehouse or Warehouse(spark, root)).dim_store
 
 
@@ -114,6 +116,7 @@ DIM_STORE_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_store"
 
 
 def dim_product(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The product dimension: type 2 history of each product's daily lowest price."""
     return (warehouse or Warehouse(spark, root)).dim_product
 
 
@@ -121,6 +124,7 @@ DIM_PRODUCT_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_product"
 
 
 def dim_customer(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The customer dimension: type 2 history of each customer's loyalty tier."""
     return (warehouse or Warehouse(spark, root)).dim_customer
 
 
@@ -169,6 +173,7 @@ FROM conformed c LEFT JOIN dim_store s ON c.store_id = s.store_id LEFT JOIN dim_
 
 
 def fact_sales(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The sales fact: one row per staged line with measures, natural ids and the versions valid on its date."""
     return (warehouse or Warehouse(spark, root)).fact_sales
 
 
