@@ -66,13 +66,23 @@ def price_changes(spark: SparkSession, root: str, warehouse: Warehouse | None =
 PRICE_CHANGES_SQL = WAREHOUSE_SQL + "SELECT * FROM price_starts"
 
 
+STORE_KEYS = ["product_id", "store_id"]
+
+
+def store_daily_prices(conformed: DataFrame) -> DataFrame:
+    """Lowest price per product, store and day sold."""
+    return snapshot(conformed, STORE_KEYS, "order_date", [F.min("unit_price").cast(MONEY).alias("unit_price")])
+
+
+def store_price_versions(daily: DataFrame) -> DataFrame:
+    """Versions of each product and store's price from its daily snapshot."""
+    versions = scd2(daily, STORE_KEYS, "order_date", ["unit_price"], "version")
+    return versions.select(*STORE_KEYS, F.col("version").cast("int"), "unit_price", "valid_from", "valid_to", "is_current")
+
+
 def store_price_history(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type 2 price history per product and store: the history builder on a composite key."""
-    conformed = (warehouse or Warehouse(spark, root)).conformed
-    keys = ["product_id", "store_id"]
-    daily = snapshot(conformed, keys, "order_date", [F.min("unit_price").cast(MONEY).alias("unit_price")])
-    versions = scd2(daily, keys, "order_date", ["unit_price"], "version")
-    return versions.select(*keys, F.col("version").cast("int"), "unit_price", "valid_from", "valid_to", "is_current")
+    return store_price_versions(store_daily_prices((warehouse or Warehouse(spark, root)).conformed))
 
 
 STORE_PRICE_HISTORY_SQL = WAREHOUSE_SQL + """
