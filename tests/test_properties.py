@@ -83,3 +83,28 @@ def test_fact_keeps_lines_and_money_whatever_the_partitioning(spark, rows, parts
     assert total(fact) == total(conformed)
     by_dims = retail.fact_from_dimensions(conformed, retail.product_dimension(conformed), retail.customer_dimension(conformed))
     assert sorted(map(tuple, by_dims.collect()), key=str) == sorted(map(tuple, fact.collect()), key=str)
+
+
+# Printable text without line breaks: landing lines are one line each.
+landing_text = st.one_of(
+    st.none(),
+    st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc")), max_size=12),
+    st.sampled_from(['a,b', '"q"', " pad ", "\t", "Café", "Café", "x\\y", "''"]),
+)
+
+
+@SLOW
+@given(values=st.lists(st.tuples(landing_text, landing_text), min_size=1, max_size=12))
+def test_landing_round_trip_is_exact(spark, values):
+    import tempfile
+
+    from martwright.schema import LINE_COLUMNS
+    from martwright.sources.landing import read_landing, write_landing
+
+    rows = [(f"id{i}", a, "1", b, a, "1", b, "1", "1.00", "2025-01-01", "2025-01-01", "online") for i, (a, b) in enumerate(values)]
+    schema = ", ".join(f"{c} string" for c in LINE_COLUMNS) + ", folder_date string, folder_channel string"
+    root = f"{tempfile.mkdtemp(prefix='landing-prop-')}/landing"
+    write_landing(spark.createDataFrame(rows, schema), root)
+    back = sorted(map(tuple, read_landing(spark, root).collect()), key=str)
+    expected = sorted((tuple(None if v == "" else v for v in r) for r in rows), key=str)
+    assert back == expected
