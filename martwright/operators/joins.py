@@ -8,6 +8,8 @@
   facts to distinct (key, date) points, resolves those against the versions,
   and only then joins back on (key, date), so a best-selling key with many
   versions never becomes one quadratic task.
+* ``spread_if_few_splits`` rebalances an input that arrives in fewer splits
+  than there are cores, and leaves a large input alone.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows broadcast to every executor.
+# Largest number of rows broadcast to every executor: lookup keys of a few
+# dozen bytes make this a few tens of megabytes per executor.
 BROADCAST_MAX_ROWS = 2_000_000
 # Number of buckets that rows with a NULL join key are spread over.
 NULL_KEY_BUCKETS = 512
