@@ -11,7 +11,7 @@ return its report.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.text import path_segment
 from martwright.operators.joins import spread_if_few_splits
-from martwright.operators.quality import quality_summary
+from martwright.operators.quality import Rule, quality_summary
 from martwright.plans import retail
 from martwright.plans.retail import WAREHOUSE_SQL
 from martwright.schema import CONFORMED_SCHEMA, LINE_COLUMNS, LINE_SCHEMA
@@ -52,15 +52,17 @@ def run_quality(
     quarantine_path: str,
     report_path: str,
     inputs: Iterable[str],
+    extra_rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Split raw lines into staging (ten text columns) and quarantine (plus
     ``source_file`` and ``failed_rules``), both replaced even when empty, and
-    write the nine counters. Returns the counters as read back."""
+    write the nine counters. ``extra_rules`` quarantine more lines after the
+    five standard rules. Returns the counters as read back."""
     ensure_disjoint([staging_path, quarantine_path, report_path], inputs)
     # Three outputs read the flagged lines; keep them once (spilling to disk)
     # instead of scanning and flagging the input three times. Lost blocks are
     # recomputed from the input, so the cache never decides the result.
-    flagged = retail.flag_lines(lines, products).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = retail.flag_lines(lines, products, extra_rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_split(retail.staged_lines(flagged), retail.quarantined_lines(flagged), staging_path, quarantine_path, inputs)
         write_table(quality_counters(flagged), report_path)

@@ -18,6 +18,8 @@ Grain and semantics, in short:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,10 +67,14 @@ def quality_rules_on_flags() -> list[Rule]:
     return [Rule(n, F.array_contains(F.split("failed_rules", ","), F.lit(n))) for n in RULE_NAMES]
 
 
-def flag_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Every raw line, unchanged, plus ``dq_failed`` and ``failed_rules``."""
+def flag_lines(lines: DataFrame, products: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
+    """Every raw line, unchanged, plus ``dq_failed`` and ``failed_rules``.
+
+    ``extra_rules`` are checked after the five standard rules, for example to
+    quarantine lines whose quantity does not parse.
+    """
     with_known = references(lines, "product_id", products, F.col("product_id").cast("string"), _UNKNOWN_FLAG)
-    return flag(with_known, quality_rules()).drop(_UNKNOWN_FLAG)
+    return flag(with_known, quality_rules() + list(extra_rules)).drop(_UNKNOWN_FLAG)
 
 
 def staged_lines(flagged: DataFrame) -> DataFrame:

@@ -96,3 +96,21 @@ def test_duplicate_variants(spark):
     ]
     out = {r["order_id"]: (r["line_count"], r["variant_count"]) for r in duplicate_keys(raw_lines(spark, rows), ["order_id"], LINE_COLUMNS).collect()}
     assert out == {"x": (3, 2), None: (2, 1)}
+
+
+def test_extra_rules_quarantine_more_lines(spark):
+    from martwright.functions.parse import strict_integer
+    from martwright.operators.quality import Rule
+
+    # Made-up lines: one with a quantity that does not parse.
+    lines = raw_lines(
+        spark,
+        [
+            {"order_id": "a", "customer_id": "1", "product_id": "1", "store_id": "1", "quantity": "2"},
+            {"order_id": "b", "customer_id": "1", "product_id": "1", "store_id": "1", "quantity": "two"},
+        ],
+    )
+    unparseable = Rule("quantity_unparseable", F.col("quantity").isNotNull() & strict_integer("quantity", "int").isNull())
+    flagged = retail.flag_lines(lines, catalog(spark, [1]), [unparseable])
+    got = {r["order_id"]: (r["dq_failed"], r["failed_rules"]) for r in flagged.collect()}
+    assert got == {"a": (False, ""), "b": (True, "quantity_unparseable")}
