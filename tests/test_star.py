@@ -136,3 +136,32 @@ def test_histories_pass_integrity_checks(spark):
     product = check_history(star["dim_product"], ["product_id"], ["unit_price"], "product_sk", "product_key")
     customer = check_history(star["dim_customer"], ["customer_id"], ["tier"], "customer_sk", "customer_key")
     assert product.where("violation").count() == 0 and customer.where("violation").count() == 0
+
+
+def test_history_tracks_several_columns(spark):
+    from martwright.operators.history import scd2
+
+    # Made-up daily rows: a version starts when either tracked value changes.
+    daily = spark.createDataFrame(
+        [
+            (1, D(2025, 1, 1), "A", 1),
+            (1, D(2025, 1, 2), "A", 1),
+            (1, D(2025, 1, 3), "A", 2),
+            (1, D(2025, 1, 4), "B", 2),
+            (1, D(2025, 1, 6), None, 2),
+            (1, D(2025, 1, 7), None, 2),
+            (2, D(2025, 1, 1), "A", None),
+        ],
+        "k int, day date, name string, size int",
+    )
+    got = [
+        (r["k"], r["version"], r["name"], r["size"], r["valid_from"], r["valid_to"])
+        for r in scd2(daily, ["k"], "day", ["name", "size"]).orderBy("k", "version").collect()
+    ]
+    assert got == [
+        (1, 1, "A", 1, D(2025, 1, 1), D(2025, 1, 2)),
+        (1, 2, "A", 2, D(2025, 1, 3), D(2025, 1, 3)),
+        (1, 3, "B", 2, D(2025, 1, 4), D(2025, 1, 5)),
+        (1, 4, None, 2, D(2025, 1, 6), None),
+        (2, 1, "A", None, D(2025, 1, 1), None),
+    ]
