@@ -62,7 +62,7 @@ def run_quality(
     # Three outputs read the flagged lines; keep them once (spilling to disk)
     # instead of scanning and flagging the input three times. Lost blocks are
     # recomputed from the input, so the cache never decides the result.
-    flagged = retail.flag_lines(lines, products, extra_rules).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = retail.flag_lines(spread_if_few_splits(lines), products, extra_rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_split(retail.staged_lines(flagged), retail.quarantined_lines(flagged), staging_path, quarantine_path, inputs)
         write_table(quality_counters(flagged), report_path)
