@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.parse import strict_date, strict_decimal, strict_integer
 from martwright.functions.text import clean_text, path_segment
-from martwright.operators.joins import BROADCAST_MAX_ROWS, left_lookup, maybe_broadcast
+from martwright.operators.joins import BROADCAST_MAX_ROWS, left_lookup, maybe_broadcast, spread_if_few_splits
 from martwright.operators.quality import duplicate_keys, exact_duplicates, in_domain, null_counts
 from martwright.plans.retail import WAREHOUSE_SQL
 from martwright.plans.warehouse import Warehouse
@@ -142,7 +142,8 @@ _TYPED_COLUMNS = {
 def unparseable_values(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per typed column: values present, values that would silently become NULL
     when conformed, and how many distinct such texts there are."""
-    lines = (warehouse or Warehouse(spark, root)).lines
+    # Six strict parses per line make this CPU-heavy; spread a few-split input first.
+    lines = spread_if_few_splits((warehouse or Warehouse(spark, root)).lines)
     cells = F.explode(
         F.array(
             *[
