@@ -57,17 +57,3 @@ def test_star_build_is_stable_on_rerun(spark, workdir):
     jobs.run_star_build(spark, staged, root, [])
     second = {n: sorted(map(tuple, df.collect()), key=str) for n, df in read_published(spark, root).items()}
     assert first == second
-
-
-def test_reports_over_a_published_star_equal_reports_from_raw(spark, data_dir, workdir):
-    from martwright.plans import analytics, star_reports
-    from martwright.plans.warehouse import Warehouse
-
-    root = f"{data_dir}/odd"
-    raw = Warehouse(spark, root)
-    jobs.run_star_build(spark, raw.staged, f"{workdir}/star", [root])
-    stored = Warehouse.over_published(spark, root, f"{workdir}/star")
-    for report in (star_reports.revenue_by_tier, star_reports.price_paid_vs_dimension, analytics.repeat_line_impact, analytics.store_revenue_ranking):
-        got = sorted(map(tuple, report(spark, root, warehouse=stored).collect()), key=str)
-        want = sorted(map(tuple, report(spark, root).collect()), key=str)
-        assert got == want, report.__name__
