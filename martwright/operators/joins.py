@@ -68,18 +68,21 @@ def left_lookup(
     keys: Sequence[str],
     broadcast_max_rows: int | None = None,
     bounded_by: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Left outer equi-join of ``left`` to ``right`` on ``keys`` (same names on
     both sides). ``right`` must be unique on ``keys``; its other columns are
     appended. NULL keys never match. With ``broadcast_max_rows`` set, ``right``
     is broadcast when its size (or that of ``bounded_by``) is proven within it.
+
+    Rows with a NULL key are spread over many tasks by a hash of ``keys`` and
+    ``spread_by``; name columns the plan reads anyway (an id, the rule
+    columns), so that the spreading never forces the scan to read more.
     """
     keys = list(keys)
     salt = "_null_salt"
-    l = left.withColumn(
-        salt,
-        F.when(_any_null(left, keys), F.pmod(F.xxhash64(*left.columns), F.lit(NULL_KEY_BUCKETS))).otherwise(F.lit(0)),
-    )
+    spread = F.pmod(F.xxhash64(*keys, *[c for c in spread_by if c not in keys]), F.lit(NULL_KEY_BUCKETS))
+    l = left.withColumn(salt, F.when(_any_null(left, keys), spread).otherwise(F.lit(0).cast("bigint")))
     r = right.where(~_any_null(right, keys)).withColumn(salt, F.lit(0).cast("bigint"))
     if broadcast_max_rows is not None:
         r = maybe_broadcast(r, broadcast_max_rows, bounded_by)
@@ -95,6 +98,7 @@ def as_of_join(
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     strategy: str = "range",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Attach to every fact row the ``columns`` of the version of the same
     ``keys`` whose ``[valid_from, valid_to]`` (``valid_to`` NULL = open) holds
@@ -139,4 +143,4 @@ def as_of_join(
         resolved = carried.select(*keys, at, *[F.col(f"_current.{c}").alias(c) for c in columns])
     else:
         raise ValueError(f"unknown as-of strategy {strategy!r}")
-    return left_lookup(facts, resolved, keys + [at])
+    return left_lookup(facts, resolved, keys + [at], spread_by=spread_by)

@@ -44,6 +44,7 @@ def references(
     key: Column | str,
     flag: str,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add boolean ``flag``: ``column`` is not NULL and equals no ``key`` of ``table``.
 
@@ -54,7 +55,7 @@ def references(
     key_col = F.col(key) if isinstance(key, str) else key
     keys = table.select(key_col.alias(column)).where(F.col(column).isNotNull()).distinct()
     keys = keys.withColumn("_known", F.lit(True))
-    joined = left_lookup(df, keys, [column], broadcast_max_rows=broadcast_max_rows, bounded_by=table)
+    joined = left_lookup(df, keys, [column], broadcast_max_rows=broadcast_max_rows, bounded_by=table, spread_by=spread_by)
     return joined.withColumn(flag, F.col(column).isNotNull() & F.col("_known").isNull()).drop("_known")
 
 

@@ -73,7 +73,9 @@ def flag_lines(lines: DataFrame, products: DataFrame, extra_rules: Sequence[Rule
     ``extra_rules`` are checked after the five standard rules, for example to
     quarantine lines whose quantity does not parse.
     """
-    with_known = references(lines, "product_id", products, F.col("product_id").cast("string"), _UNKNOWN_FLAG)
+    with_known = references(
+        lines, "product_id", products, F.col("product_id").cast("string"), _UNKNOWN_FLAG, spread_by=REQUIRED_COLUMNS
+    )
     return flag(with_known, quality_rules() + list(extra_rules)).drop(_UNKNOWN_FLAG)
 
 
@@ -234,13 +236,15 @@ def date_dimension(conformed: DataFrame) -> DataFrame:
 def as_of_product(conformed: DataFrame, dim_product: DataFrame, strategy: str = "range") -> DataFrame:
     """Each line with the product version valid on its order date."""
     versions = dim_product.select("product_id", "valid_from", "valid_to", "product_sk", "product_key", F.col("unit_price").alias("version_price"))
-    return as_of_join(conformed, versions, ["product_id"], "order_date", ["product_sk", "product_key", "version_price"], strategy=strategy)
+    columns = ["product_sk", "product_key", "version_price"]
+    return as_of_join(conformed, versions, ["product_id"], "order_date", columns, strategy=strategy, spread_by=["order_id"])
 
 
 def as_of_customer(conformed: DataFrame, dim_customer: DataFrame, strategy: str = "carry") -> DataFrame:
     """Each line with the customer tier version valid on its order date."""
     versions = dim_customer.select("customer_id", "valid_from", "valid_to", "customer_sk", "customer_key", "tier")
-    return as_of_join(conformed, versions, ["customer_id"], "order_date", ["customer_sk", "customer_key", "tier"], strategy=strategy)
+    columns = ["customer_sk", "customer_key", "tier"]
+    return as_of_join(conformed, versions, ["customer_id"], "order_date", columns, strategy=strategy, spread_by=["order_id"])
 
 
 FACT_COLUMNS = [
@@ -289,8 +293,8 @@ def fact_sales(conformed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     and that spreads a best-selling key over its days. Lines with a NULL key or
     date get NULL versions.
     """
-    with_product = left_lookup(conformed, product_days(conformed), ["product_id", "order_date"])
-    with_both = left_lookup(with_product, customer_days(conformed), ["customer_id", "order_date"])
+    with_product = left_lookup(conformed, product_days(conformed), ["product_id", "order_date"], spread_by=["order_id"])
+    with_both = left_lookup(with_product, customer_days(conformed), ["customer_id", "order_date"], spread_by=["order_id"])
     return with_both.select(*FACT_COLUMNS, *extra)
 
 

@@ -169,8 +169,8 @@ def dimension_lookup(spark: SparkSession, root: str, warehouse: Warehouse | None
     # them at runtime when their measured size is small.
     stores = w.dim_store.select("store_id", "city", "region")
     dates = w.dim_date.select(F.col("date").alias("order_date"), "year", "quarter", "month", "day_of_week", "is_weekend")
-    with_store = left_lookup(lines, stores, ["store_id"])
-    with_date = left_lookup(with_store, dates, ["order_date"])
+    with_store = left_lookup(lines, stores, ["store_id"], spread_by=["order_id"])
+    with_date = left_lookup(with_store, dates, ["order_date"], spread_by=["order_id"])
     return with_date.select(
         "order_id", "store_id", "city", "region", "order_date", "year", "quarter", "month", "day_of_week", "is_weekend"
     )

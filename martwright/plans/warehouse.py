@@ -98,7 +98,7 @@ class Warehouse:
         fact = self.star["fact_sales"]
         if "version_price" in extra:
             prices = self.dim_product.select("product_key", F.col("unit_price").alias("version_price"))
-            fact = left_lookup(fact, prices, ["product_key"])
+            fact = left_lookup(fact, prices, ["product_key"], spread_by=["order_id"])
         if "tier" in extra:
-            fact = left_lookup(fact, self.dim_customer.select("customer_key", "tier"), ["customer_key"])
+            fact = left_lookup(fact, self.dim_customer.select("customer_key", "tier"), ["customer_key"], spread_by=["order_id"])
         return fact.select(*retail.FACT_COLUMNS, *extra)

@@ -34,3 +34,9 @@ def test_top_k_is_partial_before_the_shuffle(spark, data_dir):
 
     plan = _plan(analytics.top_products_by_quarter(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_flagged_reports_read_only_needed_columns(spark, data_dir):
+    plan = _plan(star_reports.daily_min_price(spark, f"{data_dir}/sf0.001"))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "order_lines" in line]
+    assert scans and all("product_name" not in line and "source_file" not in line for line in scans)
