@@ -33,7 +33,9 @@ from martwright.llm.words import hash_windows, hash_words, slices, split_words
 
 SHINGLE = 5
 SIMILARITY = 75
-GROUPS = 64
+# Points have this many counts; nodes and a first look at points use sums of FOLD neighbours.
+GROUPS = 256
+FOLD = 4
 NODE_ENTRIES = 16
 # Larger blocks are searched part against part, each pair of parts in its own group.
 BLOCK_DOCUMENTS = 4096
@@ -105,35 +107,46 @@ class CountTree:
     """An R-tree over group counts, packed from sorted points.
 
     Level 0 holds the points; each node above keeps the largest count of every
-    group, the smallest set size and the range of components below it.
+    group, and the range of set sizes and of components below it.
     """
 
     def __init__(self, counts: np.ndarray, component: np.ndarray):
-        self.levels = [(counts, counts.sum(axis=1), component, component)]
+        size = counts.sum(axis=1)
+        self.counts = counts
+        folded = counts.reshape(-1, GROUPS // FOLD, FOLD).sum(axis=2, dtype=np.int32)
+        self.levels = [(folded, size, size, component, component)]
         while len(self.levels[-1][0]) > NODE_ENTRIES:
-            upper, size, low, high = self.levels[-1]
-            at = np.arange(0, len(upper), NODE_ENTRIES)
-            self.levels.append(
-                (np.maximum.reduceat(upper, at), np.minimum.reduceat(size, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at))
-            )
+            at = np.arange(0, len(self.levels[-1][0]), NODE_ENTRIES)
+            largest, smallest = np.maximum.reduceat, np.minimum.reduceat
+            ways = (largest, smallest, largest, smallest, largest)
+            self.levels.append(tuple(way(column, at) for way, column in zip(ways, self.levels[-1], strict=True)))
 
     def may_link(self, other: CountTree, level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """For node pairs of one level: may they hold a linked pair of different components?"""
-        (upper, size, low, high), (upper_b, size_b, low_b, high_b) = self.levels[level], other.levels[level]
+        """Which node pairs of one level may hold a linked pair of different components."""
+        (upper, least, most, low, high), (upper_b, least_b, most_b, low_b, high_b) = self.levels[level], other.levels[level]
         found = (low[a] != high[a]) | (low_b[b] != high_b[b]) | (low[a] != low_b[b])
-        for at in range(0, len(a), 1 << 16):
-            x, y = a[at : at + (1 << 16)], b[at : at + (1 << 16)]
-            overlap = np.minimum(upper[x], upper_b[y]).sum(axis=1)
-            found[at : at + (1 << 16)] &= overlap * (100 + SIMILARITY) >= SIMILARITY * (size[x] + size_b[y])
+        found &= (100 * most[a] >= SIMILARITY * least_b[b]) & (100 * most_b[b] >= SIMILARITY * least[a])
+        for own, others in [(upper, upper_b), (self.counts, other.counts)][: 1 if level else 2]:
+            left = np.flatnonzero(found)
+            for at in range(0, len(left), 1 << 14):
+                rows = left[at : at + (1 << 14)]
+                x, y = a[rows], b[rows]
+                overlap = np.minimum(own[x], others[y]).sum(axis=1, dtype=np.int32)
+                found[rows] = overlap * (100 + SIMILARITY) >= SIMILARITY * (least[x] + least_b[y])
         return found
 
     def join(self, other: CountTree) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of points that the bound lets through, found from the root down."""
+        """Pairs of points that the bound lets through, found from the root down.
+        A tree joined with itself gives each pair once."""
         top = min(len(self.levels), len(other.levels)) - 1
-        for first in range(len(self.levels[top][0])):
-            b = np.arange(len(other.levels[top][0]))
-            a = np.full(len(b), first)
+        roots, others = np.arange(len(self.levels[top][0])), np.arange(len(other.levels[top][0]))
+        # In a deep tree one root at a time bounds the pairs held at once.
+        for start in np.array_split(roots, len(roots) if top > 1 else 1):
+            a, b = np.repeat(start, len(others)), np.tile(others, len(start))
             for level in range(top, -1, -1):
+                if self is other:
+                    once = a <= b if level else a < b
+                    a, b = a[once], b[once]
                 keep = self.may_link(other, level, a, b)
                 a, b = a[keep], b[keep]
                 if level:
@@ -162,22 +175,29 @@ def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _search_blocks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    for (_, left, right), block in rows.groupby(["mark", "left", "right"], sort=False):
-        trees = []
-        for part in (left, right):
-            own = block[block["part"] == part].sort_values(["component", "n_shingles"])
-            if not len(own):
-                break
-            trees.append((own["node"].to_numpy(), CountTree(np.stack(own["counts"].to_numpy()), own["component"].to_numpy())))
-        if len(trees) == 2:
-            (nodes, tree), (others, other) = trees
-            for a, b in tree.join(other):
-                pairs = pd.DataFrame({"a": nodes[a], "b": others[b]})
-                yield pairs[pairs["a"] < pairs["b"]] if left == right else pairs
+    keys = rows[["mark", "left", "right"]].to_numpy()
+    begins = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))) if len(rows) else np.zeros(0, int)
+    node, component, part = (rows[c].to_numpy() for c in ("node", "component", "part"))
+    counts = np.frombuffer(b"".join(rows["counts"]), np.int32).reshape(-1, GROUPS)
+    # Neighbours in a tree should have similar sizes, and one component where possible.
+    size_class = np.log(counts.sum(axis=1)) // 0.1
+    found = []
+    for begin, end in zip(begins, np.append(begins[1:], len(rows)), strict=True):
+        own = begin + np.lexsort((component[begin:end], size_class[begin:end]))
+        _, left, right = keys[begin]
+        one = own[part[own] == left]
+        two = own[part[own] == right]
+        if len(one) and len(two):
+            tree = CountTree(counts[one], component[one])
+            for a, b in tree.join(tree if left == right else CountTree(counts[two], component[two])):
+                found.append((node[one[a]], node[two[b]]))
+    if found:
+        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 
 
 def _counts(shingles: pd.Series) -> pd.Series:
-    return shingles.map(lambda s: group_counts(np.asarray(s, np.int64).view(np.uint64)))
+    return shingles.map(lambda s: group_counts(np.asarray(s, np.int64).view(np.uint64)).tobytes())
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -221,7 +241,20 @@ def similar_documents(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFr
         "shingle_nodes",
     )
     marks = nodes.select("node", F.explode("signature").alias("mark"))
-    blocks = marks.groupBy("mark").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1")
+    # Documents that share one shingle mostly share many; blocks with the same members count once.
+    blocks = (
+        marks.groupBy("mark")
+        .agg(
+            F.min("node").alias("hub"),
+            F.count("*").alias("members"),
+            F.bit_xor(F.xxhash64("node")).alias("x"),
+            F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"),
+        )
+        .where("members > 1")
+        .groupBy("hub", "members", "x", "y")
+        .agg(F.min("mark").alias("mark"))
+        .select("mark", "hub", "members")
+    )
     members = stored(marks.join(blocks, "mark"), "shingle_blocks")
     hubs = members.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_linked(hubs, nodes), "shingle_links")
@@ -241,16 +274,13 @@ def similar_documents(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFr
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select("mark", "node", "component", "part", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"))
     )
-    points = nodes.select(
-        "node", F.size("shingles").alias("n_shingles"), F.pandas_udf(_counts, "array<int>")("shingles").alias("counts")
-    )
+    points = nodes.select("node", F.pandas_udf(_counts, "binary")("shingles").alias("counts"))
     keys = ["mark", "left", "right"]
     candidates = (
         searched.join(points, "node")
         .repartition(*keys)
         .sortWithinPartitions(*keys)
         .mapInPandas(_search, "a bigint, b bigint")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
     more = stored(_linked(candidates, nodes), "shingle_links")

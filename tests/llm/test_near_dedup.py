@@ -53,7 +53,7 @@ def test_a_useless_sketch_and_split_blocks_lose_nothing(spark, monkeypatch):
 
 def test_tree_finds_every_pair_within_the_bound():
     rng = np.random.default_rng(3)
-    counts = rng.poisson(2, (300, near_dedup.GROUPS)).astype(np.int32)
+    counts = rng.poisson(1, (300, near_dedup.GROUPS)).astype(np.int32)
     counts[100:200] = counts[:100]
     component = np.arange(300)
     tree = near_dedup.CountTree(counts, component)
