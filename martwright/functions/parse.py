@@ -36,8 +36,17 @@ def strict_integer(c: Column | str, type_name: str = "bigint") -> Column:
 
 
 def strict_decimal(c: Column | str, precision: int = 12, scale: int = 2) -> Column:
-    """A plain or scientific decimal number rounded half up to ``scale`` digits; NULL otherwise."""
-    return _matched(c, DECIMAL_PATTERN).try_cast(f"decimal({precision},{scale})")
+    """A plain or scientific decimal number rounded half up to ``scale`` digits; NULL otherwise.
+
+    An exponent far beyond the text's own digits is settled without computing
+    the number: it is 0, or too large and so NULL.
+    """
+    text = _matched(c, DECIMAL_PATTERN)
+    exponent = F.regexp_extract(text, "[eE][+-]?0*([0-9]*)$", 1)
+    far = (F.length(exponent) > 9) | (exponent.try_cast("bigint") > F.length(text) + 50)
+    tiny = text.rlike("[eE]-") | ~text.rlike("^[+-]?[0.]*[1-9]")
+    settled = F.when(text.rlike("[eE]") & F.coalesce(far, F.lit(False)), F.when(tiny, F.lit("0"))).otherwise(text)
+    return settled.try_cast(f"decimal({precision},{scale})")
 
 
 def strict_date(c: Column | str) -> Column:

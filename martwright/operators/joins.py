@@ -1,15 +1,13 @@
 """Joins that stay correct and balanced at any scale.
 
-* ``maybe_broadcast`` broadcasts a side only after proving it has at most a
-  given number of rows; a larger side is left to a shuffle join.
 * ``left_lookup`` is a left equi-join that never sends all NULL-key rows to one
   task: such rows cannot match, so they get a spread-out salt instead.
 * ``as_of_join`` attaches the version valid at a date. It first reduces the
   facts to distinct (key, date) points, resolves those against the versions,
   and only then joins back on (key, date), so a best-selling key with many
   versions never becomes one quadratic task.
-* ``spread_if_few_splits`` rebalances an input that arrives in fewer splits
-  than there are cores, and leaves a large input alone.
+
+Which side is broadcast is left to Spark, which decides from sizes it has measured.
 """
 
 from __future__ import annotations
@@ -19,42 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows broadcast to every executor: lookup keys of a few
-# dozen bytes make this a few tens of megabytes per executor.
-BROADCAST_MAX_ROWS = 2_000_000
 # Number of buckets that rows with a NULL join key are spread over.
 NULL_KEY_BUCKETS = 512
 
 
-def maybe_broadcast(
-    df: DataFrame,
-    max_rows: int = BROADCAST_MAX_ROWS,
-    bounded_by: DataFrame | None = None,
-) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows of ``bounded_by`` (default
-    ``df``), a stored table with at least as many rows as ``df``, so a cheap
-    scan proves the bound. Use it for stored tables; for tables derived inside
-    a plan, adaptive execution's runtime broadcast decides from measured sizes
-    without computing them twice.
-    """
-    source = df if bounded_by is None else bounded_by
-    size = source.limit(max_rows + 1).count()
-    return F.broadcast(df) if size <= max_rows else df
-
-
-def spread_if_few_splits(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when it has fewer partitions
-    than that (a small file with a single row group is read by one task), so
-    CPU-heavy steps after it run in parallel. An input with at least as many
-    splits as cores is returned unchanged, so no shuffle is added at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def _any_null(df: DataFrame, keys: Sequence[str]) -> F.Column:
     cond = F.lit(False)
     for k in keys:
@@ -66,26 +32,23 @@ def left_lookup(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    broadcast_max_rows: int | None = None,
-    bounded_by: DataFrame | None = None,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Left outer equi-join of ``left`` to ``right`` on ``keys`` (same names on
     both sides). ``right`` must be unique on ``keys``; its other columns are
-    appended. NULL keys never match. With ``broadcast_max_rows`` set, ``right``
-    is broadcast when its size (or that of ``bounded_by``) is proven within it.
+    appended. NULL keys never match.
 
     Rows with a NULL key are spread over many tasks by a hash of ``keys`` and
-    ``spread_by``; name columns the plan reads anyway (an id, the rule
-    columns), so that the spreading never forces the scan to read more.
+    ``spread_by``, or of all columns of ``left`` if none are named. Name columns
+    the plan reads anyway (an id, the rule columns) where ``left`` has others,
+    so that the spreading never forces the scan to read more.
     """
     keys = list(keys)
     salt = "_null_salt"
-    spread = F.pmod(F.xxhash64(*keys, *[c for c in spread_by if c not in keys]), F.lit(NULL_KEY_BUCKETS))
+    by = [c for c in spread_by or left.columns if c not in keys]
+    spread = F.pmod(F.xxhash64(*keys, *by), F.lit(NULL_KEY_BUCKETS))
     l = left.withColumn(salt, F.when(_any_null(left, keys), spread).otherwise(F.lit(0).cast("bigint")))
     r = right.where(~_any_null(right, keys)).withColumn(salt, F.lit(0).cast("bigint"))
-    if broadcast_max_rows is not None:
-        r = maybe_broadcast(r, broadcast_max_rows, bounded_by)
     return l.join(r, keys + [salt], "left").drop(salt)
 
 

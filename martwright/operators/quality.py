@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.parse import is_blank
-from martwright.operators.joins import BROADCAST_MAX_ROWS, left_lookup
+from martwright.operators.joins import left_lookup
 
 
 @dataclass(frozen=True)
@@ -43,19 +43,17 @@ def references(
     table: DataFrame,
     key: Column | str,
     flag: str,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add boolean ``flag``: ``column`` is not NULL and equals no ``key`` of ``table``.
 
-    The distinct keys are joined, not collected: a catalog of any size works,
-    and is broadcast only when its size is proven small. Use the flag column
-    in a rule with ``Rule(name, F.col(flag))``.
+    The distinct keys are joined, not collected: a catalog of any size works.
+    Use the flag column in a rule with ``Rule(name, F.col(flag))``.
     """
     key_col = F.col(key) if isinstance(key, str) else key
     keys = table.select(key_col.alias(column)).where(F.col(column).isNotNull()).distinct()
     keys = keys.withColumn("_known", F.lit(True))
-    joined = left_lookup(df, keys, [column], broadcast_max_rows=broadcast_max_rows, bounded_by=table, spread_by=spread_by)
+    joined = left_lookup(df, keys, [column], spread_by=spread_by)
     return joined.withColumn(flag, F.col(column).isNotNull() & F.col("_known").isNull()).drop("_known")
 
 

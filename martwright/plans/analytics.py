@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.calendar import day_name, is_weekend, month_start
-from martwright.operators.joins import left_lookup, maybe_broadcast
+from martwright.operators.joins import left_lookup
 from martwright.plans import retail
 from martwright.plans.retail import WAREHOUSE_SQL
 from martwright.plans.warehouse import Warehouse
@@ -25,7 +25,7 @@ DEFAULT_SNAPSHOT_DATE = "2025-06-30"
 
 
 def _revenue(c: str = "total_amount") -> F.Column:
-    return F.coalesce(F.sum(c), F.lit(0)).cast(AMOUNT)
+    return F.coalesce(F.sum(c), F.lit(0)).try_cast(AMOUNT)
 
 
 def valid_on(versions: DataFrame, day: str | dt.date) -> DataFrame:
@@ -193,7 +193,7 @@ def lifetime_values(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
             F.count(F.lit(1)).alias("lines"),
-            F.sum(F.coalesce(F.col("total_amount"), F.lit(0))).cast(AMOUNT).alias("lifetime_spend"),
+            F.sum(F.coalesce(F.col("total_amount"), F.lit(0))).try_cast(AMOUNT).alias("lifetime_spend"),
         )
     )
     current = dim_customer.where(F.col("is_current") == 1).select("customer_id", F.col("tier").alias("current_tier"))
@@ -347,7 +347,7 @@ def late_revenue_restatement(spark: SparkSession, root: str, warehouse: Warehous
     w = (warehouse or Warehouse(spark, root))
     passing = w.flagged.where(~F.col("dq_failed"))
     lines = retail.conform(passing, keep=("source_file",)).where(F.col("order_date").isNotNull())
-    files = maybe_broadcast(w.landing_files.select(F.col("file_path").alias("source_file"), "landed_at"))
+    files = w.landing_files.select(F.col("file_path").alias("source_file"), "landed_at")
     landed = left_lookup(lines.select("source_file", "order_date", "total_amount"), files, ["source_file"])
     deadline = F.timestamp_seconds(F.unix_date(F.date_add("order_date", 2)).cast("bigint") * 86400)
     early = F.coalesce(F.col("landed_at") < deadline, F.lit(False))
@@ -407,7 +407,7 @@ def tier_revenue_by_month(spark: SparkSession, root: str, warehouse: Warehouse |
     per_day = conformed.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).groupBy("customer_id", "order_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("total_amount").alias("revenue"),
-        F.sum(F.coalesce(F.col("total_amount"), F.lit(0).cast(AMOUNT))).cast(AMOUNT).alias("daily_spend"),
+        F.sum(F.coalesce(F.col("total_amount"), F.lit(0).cast(AMOUNT))).try_cast(AMOUNT).alias("daily_spend"),
     )
     tiers = retail.tiers_from_daily(per_day.select("customer_id", "order_date", "daily_spend"))
     joined = per_day.join(tiers.select("customer_id", "order_date", "tier"), ["customer_id", "order_date"])

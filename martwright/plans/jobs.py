@@ -13,12 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.text import path_segment
-from martwright.operators.joins import spread_if_few_splits
 from martwright.operators.quality import Rule, quality_summary
 from martwright.plans import retail
 from martwright.plans.retail import WAREHOUSE_SQL
@@ -59,15 +57,11 @@ def run_quality(
     write the nine counters. ``extra_rules`` quarantine more lines after the
     five standard rules. Returns the counters as read back."""
     ensure_disjoint([staging_path, quarantine_path, report_path], inputs)
-    # Three outputs read the flagged lines; keep them once (spilling to disk)
-    # instead of scanning and flagging the input three times. Lost blocks are
-    # recomputed from the input, so the cache never decides the result.
-    flagged = retail.flag_lines(spread_if_few_splits(lines), products, extra_rules).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_split(retail.staged_lines(flagged), retail.quarantined_lines(flagged), staging_path, quarantine_path, inputs)
-        write_table(quality_counters(flagged), report_path)
-    finally:
-        flagged.unpersist()
+    # Each output scans the input for the columns it needs; keeping all flagged
+    # lines between them would copy the whole input to the executors' disks.
+    flagged = retail.flag_lines(lines, products, extra_rules)
+    write_split(retail.staged_lines(flagged), retail.quarantined_lines(flagged), staging_path, quarantine_path, inputs)
+    write_table(quality_counters(flagged), report_path)
     return read_table(spark, report_path)
 
 
@@ -90,7 +84,7 @@ def run_star_build(
         return lambda paths: build(read_table(spark, paths["conformed_lines"], CONFORMED_SCHEMA))
 
     tables = {
-        "conformed_lines": retail.conform(spread_if_few_splits(staged)),
+        "conformed_lines": retail.conform(staged),
         "dim_date": from_conformed(retail.date_dimension),
         "dim_store": from_conformed(retail.store_dimension),
         "dim_product": from_conformed(retail.product_dimension),

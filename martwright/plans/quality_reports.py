@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.parse import strict_date, strict_decimal, strict_integer
 from martwright.functions.text import clean_text, path_segment
-from martwright.operators.joins import BROADCAST_MAX_ROWS, left_lookup, maybe_broadcast, spread_if_few_splits
+from martwright.operators.joins import left_lookup
 from martwright.operators.quality import duplicate_keys, exact_duplicates, in_domain, null_counts
 from martwright.plans.retail import WAREHOUSE_SQL
 from martwright.plans.warehouse import Warehouse
@@ -116,7 +116,7 @@ def orphan_product_rows(spark: SparkSession, root: str, warehouse: Warehouse | N
     digits = F.regexp_extract("product_id", r"^\s*([0-9]+)(\.0)?\s*$", 1).try_cast("bigint")
     candidates = orphans.withColumn("_id", F.when(F.col("product_id").rlike(r"^\s*[0-9]+(\.0)?\s*$"), digits))
     catalog = w.products.select(F.col("product_id").cast("bigint").alias("_id")).distinct().withColumn("_hit", F.lit(True))
-    joined = left_lookup(candidates, catalog, ["_id"], broadcast_max_rows=BROADCAST_MAX_ROWS, bounded_by=w.products)
+    joined = left_lookup(candidates, catalog, ["_id"])
     return joined.select("product_id", "line_count", F.coalesce(F.col("_hit"), F.lit(False)).alias("repairable"))
 
 
@@ -142,8 +142,7 @@ _TYPED_COLUMNS = {
 def unparseable_values(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per typed column: values present, values that would silently become NULL
     when conformed, and how many distinct such texts there are."""
-    # Six strict parses per line make this CPU-heavy; spread a few-split input first.
-    lines = spread_if_few_splits((warehouse or Warehouse(spark, root)).lines)
+    lines = (warehouse or Warehouse(spark, root)).lines
     cells = F.explode(
         F.array(
             *[
@@ -160,7 +159,8 @@ def unparseable_values(spark: SparkSession, root: str, warehouse: Warehouse | No
         lines.select(cells.alias("c"))
         .select("c.*")
         .where(F.col("text").isNotNull())
-        .groupBy("column_name", "text", "bad")
+        # Only bad texts are told apart; all good ones of a column are one group.
+        .groupBy("column_name", F.when(F.col("bad"), F.col("text")).alias("text"), "bad")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     counted = per_text.groupBy("column_name").agg(
@@ -255,7 +255,7 @@ def catalog_mismatch(spark: SparkSession, root: str, warehouse: Warehouse | None
         F.col("product_name").alias("catalog_name"),
         F.col("category").alias("catalog_category"),
     )
-    matched = variants.join(maybe_broadcast(catalog), "product_id", "inner")
+    matched = variants.join(catalog, "product_id", "inner")
 
     def differs_after_cleanup(a: str, b: str) -> F.Column:
         both_null = F.col(a).isNull() & F.col(b).isNull()

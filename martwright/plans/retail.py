@@ -159,13 +159,13 @@ def product_versions(daily: DataFrame) -> DataFrame:
 def daily_spend(conformed: DataFrame) -> DataFrame:
     """Each customer's spend per day bought; NULL amounts count as 0, exact decimals."""
     amount = F.coalesce(F.col("total_amount"), F.lit(0).cast(AMOUNT))
-    return snapshot(conformed, ["customer_id"], "order_date", [F.sum(amount).cast(AMOUNT).alias("daily_spend")])
+    return snapshot(conformed, ["customer_id"], "order_date", [F.sum(amount).try_cast(AMOUNT).alias("daily_spend")])
 
 
 def running_spend(conformed: DataFrame) -> DataFrame:
     """Lifetime spend up to and including each day bought."""
     out = running_total(daily_spend(conformed), ["customer_id"], "order_date", "daily_spend", "cumulative_spend")
-    return out.withColumn("cumulative_spend", F.col("cumulative_spend").cast(AMOUNT))
+    return out.withColumn("cumulative_spend", F.col("cumulative_spend").try_cast(AMOUNT))
 
 
 def loyalty_tiers(conformed: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def loyalty_tiers(conformed: DataFrame) -> DataFrame:
 def tiers_from_daily(daily: DataFrame) -> DataFrame:
     """Tiers from a daily spend snapshot (customer_id, order_date, daily_spend)."""
     spend = running_total(daily, ["customer_id"], "order_date", "daily_spend", "cumulative_spend")
-    spend = spend.withColumn("cumulative_spend", F.col("cumulative_spend").cast(AMOUNT))
+    spend = spend.withColumn("cumulative_spend", F.col("cumulative_spend").try_cast(AMOUNT))
     return spend.select(
         "customer_id", "order_date", "cumulative_spend", band("cumulative_spend", TIER_BOUNDS, TIER_LABELS).alias("tier")
     )
@@ -233,7 +233,7 @@ def date_dimension(conformed: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ facts
 
 
-def as_of_product(conformed: DataFrame, dim_product: DataFrame, strategy: str = "range") -> DataFrame:
+def as_of_product(conformed: DataFrame, dim_product: DataFrame, strategy: str = "carry") -> DataFrame:
     """Each line with the product version valid on its order date."""
     versions = dim_product.select("product_id", "valid_from", "valid_to", "product_sk", "product_key", F.col("unit_price").alias("version_price"))
     columns = ["product_sk", "product_key", "version_price"]
@@ -325,12 +325,12 @@ def revenue_by_tier(conformed: DataFrame) -> DataFrame:
         [
             F.count(F.lit(1)).alias("lines"),
             F.sum("total_amount").alias("revenue"),
-            F.sum(F.coalesce(F.col("total_amount"), F.lit(0).cast(AMOUNT))).cast(AMOUNT).alias("daily_spend"),
+            F.sum(F.coalesce(F.col("total_amount"), F.lit(0).cast(AMOUNT))).try_cast(AMOUNT).alias("daily_spend"),
         ],
     )
     spend = running_total(per_day, ["customer_id"], "order_date", "daily_spend", "cumulative_spend")
     tiered = spend.withColumn("tier", band("cumulative_spend", TIER_BOUNDS, TIER_LABELS))
-    return tiered.groupBy("tier").agg(F.sum("lines").cast("bigint").alias("order_lines"), F.sum("revenue").cast(AMOUNT).alias("revenue"))
+    return tiered.groupBy("tier").agg(F.sum("lines").cast("bigint").alias("order_lines"), F.sum("revenue").try_cast(AMOUNT).alias("revenue"))
 
 
 def build_star(conformed: DataFrame) -> dict[str, DataFrame]:

@@ -142,9 +142,9 @@ DIM_CUSTOMER_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_customer"
 
 
 def as_of_product(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Each staged line with the price version valid on its date (interval matching)."""
+    """Each staged line with the price version valid on its date (carry-forward strategy)."""
     w = (warehouse or Warehouse(spark, root))
-    out = retail.as_of_product(w.conformed, w.dim_product, strategy="range")
+    out = retail.as_of_product(w.conformed, w.dim_product)
     return out.select("order_id", "product_id", "order_date", "product_sk", "product_key", "version_price")
 
 

@@ -65,6 +65,17 @@ def test_swapped_header_fails_and_names_the_file(spark, workdir):
         fh.write(",".join(swapped) + "\n" + ",".join(["1"] * 10) + "\n")
     with pytest.raises(Exception, match="orders_000.csv"):
         read_landing(spark, f"{workdir}/landing").collect()
+    with pytest.raises(Exception, match="orders_000.csv"):
+        read_landing(spark, f"{workdir}/landing").count()
+    with pytest.raises(Exception, match="orders_000.csv"):
+        read_landing(spark, f"{workdir}/landing").select("quantity").collect()
+
+
+@pytest.mark.parametrize("folder", ["in store", "a+b%20:c=d", "ü", None])
+def test_folder_values_read_back_unchanged(spark, workdir, folder):
+    df = _landing_frame(spark, ["x"]).withColumn("folder_channel", F.lit(folder).cast("string"))
+    write_landing(df, f"{workdir}/landing")
+    assert [r["folder_channel"] for r in read_landing(spark, f"{workdir}/landing").collect()] == [folder]
 
 
 def test_line_breaks_are_refused(spark, workdir):

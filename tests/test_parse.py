@@ -51,3 +51,10 @@ def test_strict_date(spark):
 def test_blank(spark):
     got = _one(spark, ["", " ", "\t\n", "a", " a ", None], is_blank)
     assert got == [True, True, True, False, False, False]
+
+
+def test_extreme_exponents_are_settled_at_once(spark):
+    values = ["1e-999999999", "1e999999999", "0e999999999", "-0.00e99999999999999999999", "1e-99999999999999999999", "12e-1", "0.0000001e9", "5e-000000000001"]
+    got = _one(spark, values, lambda c: strict_decimal(c, 12, 2))
+    zero = Decimal("0.00")
+    assert got == [zero, None, zero, zero, zero, Decimal("1.20"), Decimal("100.00"), Decimal("0.50")]
