@@ -32,6 +32,8 @@ from martwright.llm.words import Words, hash_windows, hash_words, slices, split_
 WINDOW = 13
 ANCHOR = 5
 SKETCH_BITS = 27
+# So many ids of copies are sent to every executor, about 16 MB; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def _window_rows(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +129,8 @@ def repeated_windows(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFra
     start in a document with a smaller ``doc_id``. Documents without any are left out."""
     docs = docs.select("doc_id", "text")
     repeated = docs.sparkSession.sparkContext.broadcast(find_repeated(docs, _sketched, sketch_bits, depth=2))
-    windows = stored(docs.mapInArrow(_windows(repeated), "doc_id bigint, word bigint, high bigint, low bigint"), "windows")
+    # Both uses below hash the texts again, which takes less than keeping all windows would.
+    windows = docs.mapInArrow(_windows(repeated), "doc_id bigint, word bigint, high bigint, low bigint")
     first = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     return (
         windows.join(first, ["high", "low"])
@@ -151,10 +154,12 @@ def remove_passages(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFram
     rows = docs.select("doc_id", "text", F.struct(*(f"`{c}`" for c in others)).alias("rest"))
     keys = stored(docs.where("doc_id is not null and text is not null").select("doc_id", F.sha2("text", 256).alias("digest")), "text_digests")
     groups = keys.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copies = keys.join(groups, "digest").where("doc_id > first").select("doc_id").distinct().withColumn("copy", F.lit(True))
+    copies = stored(keys.join(groups, "digest").where("doc_id > first").select("doc_id").distinct(), "text_copies")
+    if copies.count() <= BROADCAST_IDS:
+        copies = F.broadcast(copies)
     starts = repeated_windows(rows.where("doc_id is not null").join(copies, "doc_id", "left_anti"), sketch_bits)
     cut = (
-        rows.join(copies, "doc_id", "left")
+        rows.join(copies.withColumn("copy", F.lit(True)), "doc_id", "left")
         .withColumn("copy", F.coalesce("copy", F.lit(False)))
         .join(starts, "doc_id", "left")
         .mapInArrow(_cut, StructType([rows.schema["rest"]]).add("text", "string").add("n_words", "long").add("n_removed", "long"))
