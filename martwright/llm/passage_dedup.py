@@ -31,7 +31,7 @@ from martwright.llm.words import Words, hash_windows, hash_words, slices, split_
 
 WINDOW = 13
 ANCHOR = 5
-SKETCH_BITS = 27
+SKETCH_BITS = 28
 # So many ids of copies are sent to every executor, about 16 MB; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
