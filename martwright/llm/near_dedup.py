@@ -240,23 +240,26 @@ def similar_documents(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFr
         .select("node", "s.signature", "s.shingles"),
         "shingle_nodes",
     )
-    marks = nodes.select("node", F.explode("signature").alias("mark"))
+    marks = nodes.select("node", F.size("shingles").alias("size"), F.explode("signature").alias("mark"))
     # Documents that share one shingle mostly share many; blocks with the same members count once.
     blocks = (
         marks.groupBy("mark")
         .agg(
             F.min("node").alias("hub"),
+            F.min_by("size", "node").alias("hub_size"),
             F.count("*").alias("members"),
             F.bit_xor(F.xxhash64("node")).alias("x"),
             F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"),
         )
         .where("members > 1")
-        .groupBy("hub", "members", "x", "y")
+        .groupBy("hub", "hub_size", "members", "x", "y")
         .agg(F.min("mark").alias("mark"))
-        .select("mark", "hub", "members")
+        .select("mark", "hub", "hub_size", "members")
     )
     members = stored(marks.join(blocks, "mark"), "shingle_blocks")
-    hubs = members.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    # Sets of too different sizes cannot be linked, so they are not fetched for comparison.
+    close = 100 * F.least("size", "hub_size") >= SIMILARITY * F.greatest("size", "hub_size")
+    hubs = members.where("node != hub").where(close).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_linked(hubs, nodes), "shingle_links")
     labels = connected_components(links)
 
