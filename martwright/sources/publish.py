@@ -11,14 +11,18 @@ overwritten in place.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from martwright.sources.tables import ensure_disjoint, read_table
+from martwright.sources.tables import ensure_disjoint, read_table, write_table
+
+_MANIFEST = "table_name string, path string, format string, row_count bigint, tables int, columns string"
 
 
 def new_version() -> str:
@@ -29,7 +33,7 @@ def new_version() -> str:
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Overwrite ``path`` with ``df`` and return its row count, measured during the write."""
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
+    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, fmt)
     return int(obs.get["rows"])
 
 
@@ -44,21 +48,24 @@ def publish_tables(
     Tables are written in order. A table given as a function receives the
     paths written so far and returns its DataFrame, so a later table can be
     built from earlier ones read back from storage (which also cuts lineage).
-    Returns the version id and each table's row count.
+    The manifest keeps each table's schema, so CSV tables read back with their
+    types. Returns the version id and each table's row count.
     """
     root = root.rstrip("/")
     ensure_disjoint([root], inputs)
     version = new_version()
     counts: dict[str, int] = {}
     paths: dict[str, str] = {}
+    schemas: dict[str, str] = {}
     for name, source in tables.items():
         path = f"{root}/versions/{version}/{name}"
         df = source(dict(paths)) if callable(source) else source
         counts[name] = write_counted(df, path, fmt)
         paths[name] = path
+        schemas[name] = df.schema.json()
     manifest = spark.createDataFrame(
-        [(name, paths[name], fmt, counts[name], len(tables)) for name in tables],
-        "table_name string, path string, format string, row_count bigint, tables int",
+        [(name, paths[name], fmt, counts[name], len(tables), schemas[name]) for name in tables],
+        _MANIFEST,
     )
     manifest.coalesce(1).write.mode("errorifexists").json(f"{root}/manifests/version={version}")
     return version, counts
@@ -66,9 +73,7 @@ def publish_tables(
 
 def published_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The rows of the newest complete manifest under ``root``."""
-    manifests = spark.read.schema(
-        "table_name string, path string, format string, row_count bigint, tables int, version string"
-    ).json(f"{root.rstrip('/')}/manifests")
+    manifests = spark.read.schema(f"{_MANIFEST}, version string").json(f"{root.rstrip('/')}/manifests")
     complete = (
         manifests.groupBy("version")
         .agg(F.count(F.lit(1)).alias("_n"), F.max("tables").alias("_t"))
@@ -80,5 +85,7 @@ def published_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The tables of the newest complete version under ``root``."""
-    rows = published_manifest(spark, root).select("table_name", "path", "format").collect()
-    return {r["table_name"]: read_table(spark, r["path"], fmt=r["format"]) for r in rows}
+    rows = published_manifest(spark, root).select("table_name", "path", "format", "columns").collect()
+    # Manifests written before schemas were kept describe Parquet tables, which know their own.
+    schemas = {r["table_name"]: T.StructType.fromJson(json.loads(r["columns"])) if r["columns"] else None for r in rows}
+    return {r["table_name"]: read_table(spark, r["path"], schemas[r["table_name"]], r["format"]) for r in rows}

@@ -120,6 +120,27 @@ def test_publication_shows_one_complete_version(spark, workdir):
     assert {n: df.count() for n, df in read_published(spark, root).items()} == {"a": 5, "b": 5}
 
 
+def test_stopped_publication_leaves_the_old_version(spark, workdir):
+    root = f"{workdir}/star"
+    old = spark.range(3).withColumnRenamed("id", "v")
+    publish_tables(spark, {"a": old, "b": old}, root)
+    new = spark.range(5).withColumnRenamed("id", "v")
+    broken = new.select(F.raise_error(F.lit("stopped halfway")).cast("bigint").alias("v"))
+    with pytest.raises(Exception, match="stopped halfway"):
+        publish_tables(spark, {"a": new, "b": broken}, root)
+    assert {n: df.count() for n, df in read_published(spark, root).items()} == {"a": 3, "b": 3}
+
+
+def test_csv_publication_reads_back_with_its_types(spark, workdir):
+    rows = [(1, 'say "hi", twice', Decimal("10.50"), dt.date(2025, 1, 1)), (2, "two\nlines", None, None)]
+    df = spark.createDataFrame(rows, "id bigint, name string, price decimal(12,2), day date")
+    publish_tables(spark, {"full": df, "empty": df.where("id > 2")}, f"{workdir}/star", fmt="csv")
+    back = read_published(spark, f"{workdir}/star")
+    assert back["full"].schema == df.schema and back["empty"].schema == df.schema
+    assert sorted(map(tuple, back["full"].collect())) == rows
+    assert back["empty"].count() == 0
+
+
 def test_source_file_lineage(spark, workdir):
     df = _landing_frame(spark, ["a", "b"])
     root = f"{workdir}/landing"
