@@ -201,13 +201,20 @@ def _counts(shingles: pd.Series) -> pd.Series:
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Those pairs ``a, b`` whose shingle sets are similar enough, compared in full."""
-    left = nodes.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
-    right = nodes.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
+    """Those pairs ``a, b`` whose shingle sets are similar enough, compared in full.
+
+    ``pairs`` is read several times, so it should be a stored table. Only sets that
+    some pair names are sent anywhere, where Spark sees that the pairs are few.
+    """
+
+    def sets(side: str) -> DataFrame:
+        named = pairs.select(F.col(side).alias("node"))
+        return nodes.join(named, "node", "left_semi").select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set"))
+
     both = F.size(F.array_intersect("a_set", "b_set"))
     return (
-        pairs.join(right, "b")
-        .join(left, "a")
+        pairs.join(sets("b"), "b")
+        .join(sets("a"), "a")
         .where(both * (100 + SIMILARITY) >= SIMILARITY * (F.size("a_set") + F.size("b_set")))
         .select("a", "b")
     )
@@ -259,7 +266,7 @@ def similar_documents(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFr
     members = stored(marks.join(blocks, "mark"), "shingle_blocks")
     # Sets of too different sizes cannot be linked, so they are not fetched for comparison.
     close = 100 * F.least("size", "hub_size") >= SIMILARITY * F.greatest("size", "hub_size")
-    hubs = members.where("node != hub").where(close).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    hubs = stored(members.where("node != hub").where(close).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "shingle_pairs")
     links = stored(_linked(hubs, nodes), "shingle_links")
     labels = connected_components(links)
 
@@ -279,12 +286,13 @@ def similar_documents(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFr
     )
     points = nodes.select("node", F.pandas_udf(_counts, "binary")("shingles").alias("counts"))
     keys = ["mark", "left", "right"]
-    candidates = (
+    candidates = stored(
         searched.join(points, "node")
         .repartition(*keys)
         .sortWithinPartitions(*keys)
         .mapInPandas(_search, "a bigint, b bigint")
-        .distinct()
+        .distinct(),
+        "shingle_pairs",
     )
     more = stored(_linked(candidates, nodes), "shingle_links")
     if not more.isEmpty():
