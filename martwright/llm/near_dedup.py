@@ -200,12 +200,55 @@ def _counts(shingles: pd.Series) -> pd.Series:
     return shingles.map(lambda s: group_counts(np.asarray(s, np.int64).view(np.uint64)).tobytes())
 
 
+def fine_counts(shingles: np.ndarray) -> np.ndarray:
+    """Group counts with about as many groups as the document has shingles.
+
+    A tree's few groups tell nothing about long documents, where any two have
+    nearly equal counts. The number of groups is a power of two, so that counts
+    of two documents can be brought to the same groups.
+    """
+    groups = 1 << max(len(shingles).bit_length() - 1, 0)
+    return np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups)
+
+
+def _fine(shingles: pd.Series) -> pd.Series:
+    def packed(s) -> bytes | None:
+        counts = fine_counts(np.asarray(s, np.int64).view(np.uint64))
+        # Counts that need more than a byte are left out, and their pairs compared in full.
+        return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+    return shingles.map(packed)
+
+
+def _may_be_similar(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Whether the summed minima of fine counts leave room for a link."""
+
+    def room(a: bytes | None, b: bytes | None) -> bool:
+        if a is None or b is None:
+            return True
+        x, y = (np.frombuffer(c, np.uint8).astype(np.int64) for c in (a, b))
+        groups = min(len(x), len(y))
+        x, y = (c.reshape(-1, groups).sum(axis=0) for c in (x, y))
+        return bool(np.minimum(x, y).sum() * (100 + SIMILARITY) >= SIMILARITY * (x.sum() + y.sum()))
+
+    return pd.Series([room(a, b) for a, b in zip(left, right, strict=True)], dtype=bool)
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Those pairs ``a, b`` whose shingle sets are similar enough, compared in full.
 
-    ``pairs`` is read several times, so it should be a stored table. Only sets that
-    some pair names are sent anywhere, where Spark sees that the pairs are few.
+    Fine counts, a tenth of the sets' size or less, first rule out most pairs.
+    Then only sets that some pair names are sent anywhere, where Spark sees that
+    the pairs are few.
     """
+    points = nodes.select("node", "fine")
+    pairs = stored(
+        pairs.join(points.toDF("b", "b_fine"), "b")
+        .join(points.toDF("a", "a_fine"), "a")
+        .where(F.pandas_udf(_may_be_similar, "boolean")("a_fine", "b_fine"))
+        .select("a", "b"),
+        "shingle_pairs",
+    )
 
     def sets(side: str) -> DataFrame:
         named = pairs.select(F.col(side).alias("node"))
@@ -244,7 +287,7 @@ def similar_documents(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFr
         features.where("size(signature) > 0 and doc_id is not null")
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("node"), F.min_by(F.struct("signature", "shingles"), "doc_id").alias("s"))
-        .select("node", "s.signature", "s.shingles"),
+        .select("node", "s.signature", "s.shingles", F.pandas_udf(_fine, "binary")("s.shingles").alias("fine")),
         "shingle_nodes",
     )
     marks = nodes.select("node", F.size("shingles").alias("size"), F.explode("signature").alias("mark"))
@@ -266,7 +309,7 @@ def similar_documents(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFr
     members = stored(marks.join(blocks, "mark"), "shingle_blocks")
     # Sets of too different sizes cannot be linked, so they are not fetched for comparison.
     close = 100 * F.least("size", "hub_size") >= SIMILARITY * F.greatest("size", "hub_size")
-    hubs = stored(members.where("node != hub").where(close).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "shingle_pairs")
+    hubs = members.where("node != hub").where(close).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_linked(hubs, nodes), "shingle_links")
     labels = connected_components(links)
 
@@ -286,13 +329,12 @@ def similar_documents(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFr
     )
     points = nodes.select("node", F.pandas_udf(_counts, "binary")("shingles").alias("counts"))
     keys = ["mark", "left", "right"]
-    candidates = stored(
+    candidates = (
         searched.join(points, "node")
         .repartition(*keys)
         .sortWithinPartitions(*keys)
         .mapInPandas(_search, "a bigint, b bigint")
-        .distinct(),
-        "shingle_pairs",
+        .distinct()
     )
     more = stored(_linked(candidates, nodes), "shingle_links")
     if not more.isEmpty():

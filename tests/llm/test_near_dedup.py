@@ -1,6 +1,7 @@
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from martwright.llm import near_dedup
@@ -79,3 +80,20 @@ def test_dropping_keeps_one_of_each_group(spark):
     kept = near_dedup.drop_similar(documents(spark, texts))
     assert kept.columns == ["doc_id", "text", "source"]
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, c) in brute_force(texts).items() if i == c}
+
+
+def test_fine_counts_never_rule_out_a_linked_pair():
+    rng = np.random.default_rng(5)
+    lefts, rights, linked = [], [], []
+    for size in [1, 2, 3, 7, 40, 255, 256, 300, 5000]:
+        for share in [0, 0.5, 0.74, 0.75, 0.8, 1]:
+            for extra in [0, size // 3]:
+                common = rng.integers(0, 1 << 63, max(int(size * share), 1))
+                a = np.append(common, rng.integers(0, 1 << 63, size - len(common)))
+                b = np.append(common, rng.integers(0, 1 << 63, extra))
+                lefts.append(a)
+                rights.append(b)
+                linked.append(100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b)))
+    kept = near_dedup._may_be_similar(near_dedup._fine(pd.Series(lefts)), near_dedup._fine(pd.Series(rights)))
+    assert any(linked) and not (np.array(linked) & ~kept.to_numpy()).any()
+    assert not kept.all()
