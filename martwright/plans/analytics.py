@@ -276,10 +276,10 @@ def _buying_months(fact: DataFrame) -> DataFrame:
 def monthly_active_customers(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Distinct buying customers per month, and how many bought for the first time."""
     months = _buying_months((warehouse or Warehouse(spark, root)).fact_sales).distinct()
-    active = months.groupBy("month").agg(F.count(F.lit(1)).alias("active_customers"))
-    first = months.groupBy("customer_id").agg(F.min("month").alias("month")).groupBy("month").agg(F.count(F.lit(1)).alias("new_customers"))
-    return active.join(first, "month", "left").select(
-        "month", "active_customers", F.coalesce(F.col("new_customers"), F.lit(0)).cast("bigint").alias("new_customers")
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    return months.withColumn("first_month", first).groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count_if(F.col("month") == F.col("first_month")).cast("bigint").alias("new_customers"),
     )
 
 
