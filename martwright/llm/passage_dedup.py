@@ -32,8 +32,10 @@ from martwright.llm.words import Words, hash_windows, hash_words, slices, split_
 WINDOW = 13
 ANCHOR = 5
 SKETCH_BITS = 28
-# So many ids of copies are sent to every executor, about 16 MB; more are joined by a shuffle.
+# So many keys of copies are sent to every executor, about 100 MB; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+# Rows may share an id and differ in text, so what is cut is looked up by both.
+ROW_KEY = ["doc_id", "text_hash"]
 
 
 def _window_rows(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -78,11 +80,11 @@ def _windows(repeated):
                 at, row = at[kept], row[kept]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column("doc_id").take(pa.array(row)),
+                        *(part.column(name).take(pa.array(row)) for name in ROW_KEY),
                         pa.array((at - words.first[row]).astype(np.int64)),
                         *(pa.array(hash_windows(hashes, WINDOW, k)[at].view(np.int64)) for k in (0, 1)),
                     ],
-                    names=["doc_id", "word", "high", "low"],
+                    names=[*ROW_KEY, "word", "high", "low"],
                 )
 
     return run
@@ -125,17 +127,18 @@ def _cut(batches):
 
 
 def repeated_windows(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """``doc_id, starts``: for each document the windows, by their first word, that also
-    start in a document with a smaller ``doc_id``. Documents without any are left out."""
-    docs = docs.select("doc_id", "text")
+    """``doc_id, text_hash, starts``: for each text of ``docs`` (those two and ``text``) the
+    windows, by their first word, that also start in a document with a smaller ``doc_id``.
+    Texts without any are left out."""
+    docs = docs.select(*ROW_KEY, "text")
     repeated = docs.sparkSession.sparkContext.broadcast(find_repeated(docs, _sketched, sketch_bits, depth=2))
     # Both uses below hash the texts again, which takes less than keeping all windows would.
-    windows = docs.mapInArrow(_windows(repeated), "doc_id bigint, word bigint, high bigint, low bigint")
+    windows = docs.mapInArrow(_windows(repeated), "doc_id bigint, text_hash bigint, word bigint, high bigint, low bigint")
     first = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     return (
         windows.join(first, ["high", "low"])
         .where("doc_id > first")
-        .groupBy("doc_id")
+        .groupBy(*ROW_KEY)
         .agg(F.collect_list("word").alias("starts"))
     )
 
@@ -145,23 +148,24 @@ def remove_passages(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFram
 
     A text that loses words comes back as its other words joined by one space;
     any other text, null included, is unchanged. Rows that repeat a ``doc_id``
-    are judged as one document, and rows without one never lose words.
+    are one document: they lose nothing to each other, and each loses the passages
+    of its own text that earlier documents hold. Rows without an id never lose words.
     ``sketch_bits`` bounds memory only: results do not depend on it. The
     columns ``n_words`` and ``n_removed`` replace ones of the same name.
     """
     added = ["n_words", "n_removed"]
     others = [c for c in docs.columns if c not in ("text", *added)]
-    rows = docs.select("doc_id", "text", F.struct(*(f"`{c}`" for c in others)).alias("rest"))
-    keys = stored(docs.where("doc_id is not null and text is not null").select("doc_id", F.sha2("text", 256).alias("digest")), "text_digests")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.struct(*(f"`{c}`" for c in others)).alias("rest"))
+    keys = stored(rows.where("doc_id is not null and text is not null").select(*ROW_KEY, F.sha2("text", 256).alias("digest")), "text_digests")
     groups = keys.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copies = stored(keys.join(groups, "digest").where("doc_id > first").select("doc_id").distinct(), "text_copies")
+    copies = stored(keys.join(groups, "digest").where("doc_id > first").select(*ROW_KEY).distinct(), "text_copies")
     if copies.count() <= BROADCAST_IDS:
         copies = F.broadcast(copies)
-    starts = repeated_windows(rows.where("doc_id is not null").join(copies, "doc_id", "left_anti"), sketch_bits)
+    starts = repeated_windows(rows.where("doc_id is not null").join(copies, ROW_KEY, "left_anti"), sketch_bits)
     cut = (
-        rows.join(copies.withColumn("copy", F.lit(True)), "doc_id", "left")
+        rows.join(copies.withColumn("copy", F.lit(True)), ROW_KEY, "left")
         .withColumn("copy", F.coalesce("copy", F.lit(False)))
-        .join(starts, "doc_id", "left")
+        .join(starts, ROW_KEY, "left")
         .mapInArrow(_cut, StructType([rows.schema["rest"]]).add("text", "string").add("n_words", "long").add("n_removed", "long"))
     )
     names = [c for c in docs.columns if c not in added]

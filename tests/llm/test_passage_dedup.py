@@ -49,3 +49,14 @@ def test_untouched_texts_null_ids_and_clashing_columns(spark):
     assert out["x"].text == text and out["z"].text == text and out[None].text is None
     assert (out["y"].text, out["y"].n_words, out["y"].n_removed) == ("z", 23, 22)
     assert passage_dedup.remove_passages(documents(spark, [])).collect() == []
+
+
+def test_texts_that_share_an_id_lose_only_their_own_passages(spark):
+    def words(name, count):
+        return " ".join(f"{name}{i}" for i in range(count))
+
+    first, alone, short = words("a", 20), words("b", 20), words("c", 15)
+    rows = [(1, first), (2, first), (2, alone), (3, f"{words('d', 30)} {first}"), (3, short), (3, alone)]
+    out = passage_dedup.remove_passages(documents(spark, rows), sketch_bits=17).collect()
+    expected = [(1, first, 0), (2, "", 20), (2, alone, 0), (3, words("d", 30), 20), (3, short, 0), (3, "", 20)]
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in out) == sorted(expected)
