@@ -194,6 +194,18 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document per text, the one with the largest ``doc_id``; rows without an id stay."""
-    dropped = duplicate_groups(docs, odd_half()).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row per text: one with the largest ``doc_id``, or without an id if no row has one."""
+    copies = duplicate_groups(docs, odd_half()).where("group_size > 1").groupBy("doc_id", "text_sha256", "kept")
+    marked = stored(copies.agg(F.count("*").alias("rows")).where("not kept or rows > 1"), "text_copies")
+    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+
+    def same(marks: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(marks["doc_id"]) & (digest == marks["text_sha256"])
+
+    others = docs.join(marked, same(marked), "left_anti")
+    repeated = marked.where("kept")
+    if repeated.isEmpty():
+        return others
+    # These rows agree in id and text, so any one of them can stand for all.
+    one = docs.join(repeated, same(repeated), "left_semi").groupBy(digest.alias("digest")).agg(F.first(F.struct("*")).alias("row"))
+    return others.union(one.select("row.*"))

@@ -354,7 +354,20 @@ def similar_document_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest ``doc_id``.
-    Rows without a ``doc_id`` stay, since no group can name them."""
-    dropped = similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group: one with the smallest ``doc_id``, or
+    without an id if no row of the group has one."""
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        dropped = similar_documents(docs).where("doc_id != component_id").select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    # Ids do not tell these rows apart, so the join gets numbers instead. They are
+    # stored with the rows, since a second reading could number them differently.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered_rows")
+    groups = similar_documents(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    order = F.struct(F.col("id").isNull(), "id", "number")
+    kept = (
+        rows.select("number", F.col("row.doc_id").alias("id"))
+        .join(groups.select(F.col("doc_id").alias("number"), "component_id"), "number")
+        .groupBy("component_id")
+        .agg(F.min_by("number", order).alias("number"))
+    )
+    return rows.join(kept, "number", "left_semi").select("row.*")

@@ -39,8 +39,16 @@ def test_small_buckets_give_the_same(spark, monkeypatch):
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in rows} == expected(texts)
 
 
-def test_dropping_keeps_the_last_copy_and_rows_without_id(spark):
-    rows = [(1, "a"), (2, "a"), (3, "A"), (4, None), (5, ""), (None, "a")]
+def test_dropping_keeps_the_last_copy(spark):
+    rows = [(1, "a"), (2, "a"), (3, "A"), (4, None), (5, ""), (None, "a"), (None, "b")]
     kept = exact_dedup.drop_duplicates(documents(spark, rows)).collect()
-    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a"), (2, "a"), (3, "A"), (5, "")]
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "b"), (2, "a"), (3, "A"), (5, "")]
     assert exact_dedup.drop_duplicates(documents(spark, [])).collect() == []
+
+
+def test_dropping_keeps_one_row_of_each_text_when_ids_repeat_or_are_missing(spark):
+    rows = [(5, "A"), (5, "B"), (9, "A"), (9, "A"), (7, None), (7, ""), (None, "C"), (None, "C"), (None, "B")]
+    docs = documents(spark, rows)
+    kept = exact_dedup.drop_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "C"), (5, "B"), (7, ""), (9, "A")]

@@ -82,6 +82,15 @@ def test_dropping_keeps_one_of_each_group(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, c) in brute_force(texts).items() if i == c}
 
 
+def test_dropping_keeps_one_of_each_group_when_ids_repeat_or_are_missing(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(3, a), (5, f"{a} more"), (5, b), (5, f"{b} more"), (None, f"{a} again"), (None, c), (None, f"{c} more")]
+    docs = documents(spark, rows)
+    kept = near_dedup.drop_similar(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text[:2]) for r in kept.collect()) == [(0, "c0"), (3, "a0"), (5, "b0")]
+
+
 def test_fine_counts_never_rule_out_a_linked_pair():
     rng = np.random.default_rng(5)
     lefts, rights, linked = [], [], []
