@@ -13,6 +13,9 @@ to a folder of tables:
 * ``packing``: best-fit packing of token sequences
 * ``token_counts``: cached token counts
 * ``passage_dedup``: removal of passages that earlier documents hold
+* ``toxicity``: a convolutional toxicity classifier with a threshold for each language
+* ``conversation_trie``: which openings conversations share, and what sharing saves
+* ``whitening``: leading components of embeddings, without covariance and at unit variance
 
 Nothing outside this package imports it.
 """
