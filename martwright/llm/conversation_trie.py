@@ -232,7 +232,7 @@ def conversation_trie(conversations: DataFrame, limit: int = CONTAINER_CONVERSAT
     sequences = stored(distinct_sequences(conversations.select("conv_id", "turns")), "sequences")
     dealt = burst(sequences, limit).repartition(_opening("path", F.col("head"))).sortWithinPartitions("path")
     swept = stored(dealt.mapInArrow(_sweep, _SWEPT), "swept_nodes")
-    inner = swept.where("below is null or below = 0").select(*NODE_COLUMNS)
+    inner = swept.where("below is null or below = 0").select(*NODE_COLUMNS).withColumn("depth", F.col("depth").cast("bigint"))
     below = swept.where("below > 0")
     if below.isEmpty():
         return inner
