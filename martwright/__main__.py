@@ -1,10 +1,11 @@
 """Command line: run the warehouse jobs or print a report.
 
-    python -m martwright refresh --input ROOT --output OUT
+    python -m martwright refresh --input ROOT --output OUT [--landing LANDING]
     python -m martwright quality --input ROOT --output OUT
     python -m martwright report NAME --input ROOT [--star STAR_ROOT] [--limit N]
 
-ROOT holds order_lines.parquet, products.parquet and landing_files.parquet.
+ROOT holds order_lines.parquet, products.parquet and landing_files.parquet. With
+``--landing``, order lines come from the CSV files of that landing zone instead.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ def main(argv: list[str] | None = None) -> None:
         p = sub.add_parser(command)
         p.add_argument("--input", required=True)
         p.add_argument("--output", required=True)
+        if command == "refresh":
+            p.add_argument("--landing", default=None, help="landing zone whose CSV files hold the order lines")
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("--input", required=True)
@@ -44,7 +47,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master)
     src = RetailInputs(spark, args.input)
-    if args.command == "refresh":
+    if args.command == "refresh" and args.landing:
+        jobs.run_landing_refresh(spark, args.landing, src.products(), args.output, [src.path("products")]).show(truncate=False)
+    elif args.command == "refresh":
         jobs.run_refresh(spark, src, args.output).show(truncate=False)
     elif args.command == "quality":
         out = args.output.rstrip("/")

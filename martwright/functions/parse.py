@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # Optional sign and decimal digits.
 INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
-# Optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^\s*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*$"
+# Optional sign, digits with at most one point before, among or after them, optional exponent.
+DECIMAL_PATTERN = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 # Exactly four, two and two digits.
 ISO_DATE_PATTERN = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})\s*$"
 # Empty, or made only of white space (spaces, tabs, line breaks).

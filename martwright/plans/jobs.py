@@ -23,9 +23,9 @@ from martwright.plans.retail import WAREHOUSE_SQL
 from martwright.schema import CONFORMED_SCHEMA, LINE_COLUMNS, LINE_SCHEMA
 from martwright.session import scratch_path
 from martwright.sources.inputs import RetailInputs
-from martwright.sources.landing import read_landing, write_landing
+from martwright.sources.landing import landing_lines_with_source, read_landing, write_landing
 from martwright.sources.publish import publish_tables, published_manifest, read_published
-from martwright.sources.tables import ensure_disjoint, read_table, row_counts, write_split, write_table
+from martwright.sources.tables import ensure_disjoint, read_table, row_counts, stored, write_split, write_table
 
 STAR_TABLES = ["dim_date", "dim_store", "dim_product", "dim_customer", "fact_sales"]
 
@@ -104,10 +104,26 @@ def run_refresh(spark: SparkSession, source: RetailInputs, out_root: str) -> Dat
 
     Returns one row per written table with its row count.
     """
+    return _refresh(spark, source.order_lines(), source.products(), out_root, source.input_paths())
+
+
+def run_landing_refresh(spark: SparkSession, landing_root: str, products: DataFrame, out_root: str, inputs: Iterable[str] = ()) -> DataFrame:
+    """``run_refresh`` on the lines of all landing files under ``landing_root``.
+
+    All headers are checked before any table is replaced, so a file with a wrong one
+    leaves the tables of the last run as they were. The files are parsed once, into an
+    intermediate table that every later step reads. Quarantined lines name their file.
+    """
+    inputs = [*inputs, landing_root]
+    ensure_disjoint([out_root], inputs)
+    lines = stored(landing_lines_with_source(spark, landing_root), "landed_lines")
+    return _refresh(spark, lines, products, out_root, inputs)
+
+
+def _refresh(spark: SparkSession, lines: DataFrame, products: DataFrame, out_root: str, inputs: list[str]) -> DataFrame:
     out = out_root.rstrip("/")
-    inputs = source.input_paths()
     ensure_disjoint([out], inputs)
-    run_quality(spark, source.order_lines(), source.products(), f"{out}/staging", f"{out}/quarantine", f"{out}/quality_report", inputs)
+    run_quality(spark, lines, products, f"{out}/staging", f"{out}/quarantine", f"{out}/quality_report", inputs)
     staged = read_table(spark, f"{out}/staging", LINE_SCHEMA)
     _, star_counts = run_star_build(spark, staged, f"{out}/star", inputs + [f"{out}/staging"])
     split_counts = row_counts({"staging": spark.read.parquet(f"{out}/staging"), "quarantine": spark.read.parquet(f"{out}/quarantine")})

@@ -181,7 +181,7 @@ def _unparseable_sql() -> str:
         "product_id": r"TRY_CAST(regexp_extract(product_id, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT)",
         "store_id": r"TRY_CAST(regexp_extract(store_id, '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER)",
         "quantity": r"TRY_CAST(regexp_extract(quantity, '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER)",
-        "unit_price": r"TRY_CAST(regexp_extract(unit_price, '^\s*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*$', 1) AS DECIMAL(12,2))",
+        "unit_price": r"TRY_CAST(regexp_extract(unit_price, '^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1) AS DECIMAL(12,2))",
         "order_date": r"CAST(try_strptime(regexp_extract(order_date, '^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})\s*$', 1), '%Y-%m-%d') AS DATE)",
     }
     parts = [

@@ -389,7 +389,7 @@ typed AS (
          TRY_CAST(regexp_extract(store_id, '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) AS store_id,
          channel,
          TRY_CAST(regexp_extract(quantity, '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) AS quantity,
-         TRY_CAST(regexp_extract(unit_price, '^\s*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*$', 1)
+         TRY_CAST(regexp_extract(unit_price, '^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1)
                   AS DECIMAL(12,2)) AS unit_price,
          CAST(try_strptime(regexp_extract(order_date, '^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})\s*$', 1), '%Y-%m-%d')
               AS DATE) AS order_date

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martwright.session import scratch_path
+
 # CSV options under which every text value survives a round trip: no trimming on
 # either side, RFC 4180 quote doubling, and empty text written as an empty field.
 CSV_OPTIONS = {
@@ -64,6 +66,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", inputs: Iterable
     writer.save(path)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder that all executors share and return it as read back,
+    so that later steps compute nothing twice and a lost executor costs only its running tasks."""
+    path = scratch_path(df.sparkSession, purpose)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_split(
     passed: DataFrame,
     failed: DataFrame,

@@ -27,6 +27,7 @@ def landing_csv_stream(spark: SparkSession, root: str, max_files_per_trigger: in
         spark.readStream.schema(LINE_SCHEMA)
         .option("header", "true")
         .option("escape", '"')
+        .option("multiLine", "true")
         .option("enforceSchema", "false")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .csv(f"{root.rstrip('/')}/date=*/channel=*/*.csv")

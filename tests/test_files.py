@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.schema import CONFORMED_SCHEMA, LINE_COLUMNS
-from martwright.sources.landing import read_landing, write_landing
+from martwright.sources.landing import landing_headers, read_landing, write_landing
 from martwright.sources.publish import publish_tables, read_published
 from martwright.sources.tables import ensure_disjoint, read_table, write_table
 
 # Made-up awkward text: commas, quotes, padding, accents in two Unicode forms, a long value.
 AWKWARD = ["a,b", 'say "hi"', "  padded  ", "Café", "Café", "x" * 12000, "", None, "\t", "'", "back\\slash"]
+AWKWARD += ["two\nlines", "\n\n", "a\r\nb\r", '"\n"', "\u0001", "order_id"]
 
 
 def _landing_frame(spark, values):
@@ -78,9 +79,26 @@ def test_folder_values_read_back_unchanged(spark, workdir, folder):
     assert [r["folder_channel"] for r in read_landing(spark, f"{workdir}/landing").collect()] == [folder]
 
 
-def test_line_breaks_are_refused(spark, workdir):
-    with pytest.raises(Exception, match="line breaks"):
-        write_landing(_landing_frame(spark, ["two\nlines"]), f"{workdir}/landing")
+def test_each_file_of_a_busy_folder_has_one_header(spark, workdir):
+    rows = spark.range(4000).select(*[F.concat(F.lit("v\n"), F.col("id").cast("string")).alias(c) for c in LINE_COLUMNS], "id")
+    busy = F.when(F.col("id") % 4 == 0, F.concat(F.lit("d"), F.col("id") % 37)).otherwise("busy")
+    df = rows.withColumn("folder_date", busy).withColumn("folder_channel", F.lit("online"))
+    root = f"{workdir}/landing"
+    write_landing(df, root, rows_per_file=250)
+    back = read_landing(spark, root)
+    assert back.exceptAll(df.drop("id")).isEmpty() and back.count() == 4000
+    assert len(os.listdir(f"{root}/date=busy/channel=online")) > 12
+    assert {r["header"] for r in landing_headers(spark, root).collect()} == {",".join(LINE_COLUMNS)}
+
+
+def test_headers_may_be_spaced_or_upper_case(spark, workdir):
+    folder = f"{workdir}/landing/date=2025-01-01/channel=online"
+    os.makedirs(folder)
+    with open(f"{folder}/orders_000.csv", "w", encoding="utf-8") as fh:
+        fh.write(" , ".join(LINE_COLUMNS).upper() + "\n" + ", ".join("abcdefghij") + "\n")
+    open(f"{folder}/orders_001.csv", "w").close()
+    (row,) = read_landing(spark, f"{workdir}/landing").collect()
+    assert row[:3] == ("a", " b", " c")
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])

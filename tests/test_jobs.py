@@ -1,7 +1,12 @@
+import glob
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.plans import jobs, retail
-from martwright.schema import LINE_SCHEMA
+from martwright.schema import LINE_COLUMNS, LINE_SCHEMA
+from martwright.sources.landing import write_landing
 from martwright.sources.publish import read_published
 from tests.builders import catalog, raw_lines
 
@@ -57,3 +62,21 @@ def test_star_build_is_stable_on_rerun(spark, workdir):
     jobs.run_star_build(spark, staged, root, [])
     second = {n: sorted(map(tuple, df.collect()), key=str) for n, df in read_published(spark, root).items()}
     assert first == second
+
+
+def test_wrong_header_leaves_the_last_run_as_it_was(spark, workdir):
+    zone, out, products = f"{workdir}/landing", f"{workdir}/out", catalog(spark, [1])
+    landed = raw_lines(spark, MIXED).drop("source_file").withColumns({"folder_date": F.lit("2025-01-01"), "folder_channel": F.lit("online")})
+    write_landing(landed, zone)
+    counts = {r["table_name"]: r["row_count"] for r in jobs.run_landing_refresh(spark, zone, products, out).collect()}
+    assert counts["staging"] == counts["quarantine"] == counts["fact_sales"] == 1
+    (failed,) = spark.read.parquet(f"{out}/quarantine").collect()
+    assert "/date=2025-01-01/channel=online/" in failed["source_file"]
+
+    os.makedirs(f"{zone}/date=2025-01-02/channel=online")
+    with open(f"{zone}/date=2025-01-02/channel=online/orders_000.csv", "w", encoding="utf-8") as fh:
+        fh.write(",".join(reversed(LINE_COLUMNS)) + "\n" + ",".join("1" * 10) + "\n")
+    before = {path: os.path.getmtime(path) for path in glob.glob(f"{out}/**", recursive=True)}
+    with pytest.raises(ValueError, match="orders_000.csv"):
+        jobs.run_landing_refresh(spark, zone, products, out)
+    assert {path: os.path.getmtime(path) for path in glob.glob(f"{out}/**", recursive=True)} == before

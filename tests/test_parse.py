@@ -23,7 +23,7 @@ def test_strict_integer_bigint_range(spark):
 
 
 def test_strict_decimal(spark):
-    values = ["12.5", "12.345", "-0.125", "1e3", "$5", "12,50", "N/A", "", "free", " 4.42", "1.", ".5", "2.5E-1"]
+    values = ["12.5", "12.345", "-0.125", "1e3", "$5", "12,50", "N/A", "", "free", " 4.42", "1.", ".5", "2.5E-1", ".", "-.5e1", "1.2.3", "1e"]
     got = _one(spark, values, lambda c: strict_decimal(c, 12, 2))
     assert got == [
         Decimal("12.50"),
@@ -36,9 +36,13 @@ def test_strict_decimal(spark):
         None,
         None,
         Decimal("4.42"),
+        Decimal("1.00"),
+        Decimal("0.50"),
+        Decimal("0.25"),
+        None,
+        Decimal("-5.00"),
         None,
         None,
-        Decimal("0.25"),
     ]
 
 
