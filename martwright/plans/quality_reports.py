@@ -378,16 +378,19 @@ GROUP BY 1, 2, 3
 _EXPECTED_HEADER = LINE_COLUMNS
 
 
+def header_ok(header: str) -> F.Column:
+    """Whether a header line names the ten columns in order, whatever its case and the white space around names."""
+    names = F.transform(F.split(F.col(header), ","), lambda x: F.lower(F.regexp_replace(x, r"^\s+|\s+$", "")))
+    return F.coalesce(names == F.array(*[F.lit(c) for c in _EXPECTED_HEADER]), F.lit(False))
+
+
 def landing_file_audit(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Landing files with a wrong header, no lines, or arrival more than a day after their folder date."""
     w = (warehouse or Warehouse(spark, root))
-    names = F.transform(F.split(F.col("header"), ","), lambda x: F.lower(F.regexp_replace(x, r"^\s+|\s+$", "")))
-    expected = F.array(*[F.lit(c) for c in _EXPECTED_HEADER])
-    header_ok = F.coalesce(names == expected, F.lit(False))
     landed_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("landed_at")) / 86400).cast("int"))
     late_days = F.datediff(landed_day, strict_date("folder_date")).cast("int")
     with_lines = w.lines.select(F.col("source_file").alias("file_path")).distinct().withColumn("_has_lines", F.lit(True))
-    files = w.landing_files.select("file_path", header_ok.alias("header_ok"), late_days.alias("late_days"))
+    files = w.landing_files.select("file_path", header_ok("header").alias("header_ok"), late_days.alias("late_days"))
     audited = left_lookup(files, with_lines, ["file_path"]).withColumn("empty", F.col("_has_lines").isNull())
     problem = ~F.col("header_ok") | F.col("empty") | F.coalesce(F.col("late_days") > 1, F.lit(False))
     return audited.where(problem).select("file_path", "header_ok", "empty", "late_days")

@@ -48,6 +48,10 @@ class Warehouse:
     def landing_files(self) -> DataFrame:
         return self.inputs.landing_files()
 
+    @cached_property
+    def delivery_notes(self) -> DataFrame:
+        return self.inputs.delivery_notes()
+
     @cached_property
     def flagged(self) -> DataFrame:
         return retail.flag_lines(self.lines, self.products)

@@ -1,5 +1,6 @@
 """The warehouse's input tables as delivered: raw order lines, the landing-file
-listing and the product catalog, each a Parquet table under one root folder."""
+listing, the product catalog and its later additions, and the senders' delivery
+notes, each a Parquet table under one root folder."""
 
 from __future__ import annotations
 
@@ -9,8 +10,9 @@ from martwright.schema import RAW_LINE_SCHEMA
 
 
 class RetailInputs:
-    """Lazy readers for ``<root>/order_lines.parquet``, ``products.parquet`` and
-    ``landing_files.parquet``. Only the columns a plan uses are read (Spark
+    """Lazy readers for ``<root>/order_lines.parquet``, ``products.parquet``,
+    ``landing_files.parquet``, ``delivery_notes.parquet`` and
+    ``catalog_additions.parquet``. Only the columns a plan uses are read (Spark
     prunes the Parquet scan)."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -30,5 +32,11 @@ class RetailInputs:
     def landing_files(self) -> DataFrame:
         return self.spark.read.parquet(self.path("landing_files"))
 
+    def delivery_notes(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("delivery_notes"))
+
+    def catalog_additions(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("catalog_additions"))
+
     def input_paths(self) -> list[str]:
-        return [self.path(n) for n in ("order_lines", "products", "landing_files")]
+        return [self.path(n) for n in ("order_lines", "products", "landing_files", "delivery_notes", "catalog_additions")]

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["order_lines", "products", "landing_files"]
+TABLES = ["order_lines", "products", "landing_files", "delivery_notes", "catalog_additions"]
 
 
 def duckdb_for(root: str) -> duckdb.DuckDBPyConnection:
