@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import argparse
 
-from martwright.plans import analytics, baskets, deliveries, jobs, quality_reports, star_reports, trends
+from martwright.plans import analytics, baskets, deliveries, jobs, quality_reports, recovery, star_reports, trends
 from martwright.plans.warehouse import Warehouse
 from martwright.session import build_session
 from martwright.sources.inputs import RetailInputs
 
-REPORT_MODULES = [quality_reports, star_reports, analytics, baskets, deliveries, trends]
+REPORT_MODULES = [quality_reports, star_reports, analytics, baskets, deliveries, recovery, trends]
 
 
 def _report(name: str):

@@ -24,7 +24,7 @@ from martwright.schema import CONFORMED_SCHEMA, LINE_COLUMNS, LINE_SCHEMA
 from martwright.session import scratch_path
 from martwright.sources.inputs import RetailInputs
 from martwright.sources.landing import landing_lines_with_source, read_landing, write_landing
-from martwright.sources.publish import publish_tables, published_manifest, read_published
+from martwright.sources.publish import TableSource, publish_tables, published_manifest, read_published
 from martwright.sources.tables import ensure_disjoint, read_table, row_counts, stored, write_split, write_table
 
 STAR_TABLES = ["dim_date", "dim_store", "dim_product", "dim_customer", "fact_sales"]
@@ -65,25 +65,18 @@ def run_quality(
     return read_table(spark, report_path)
 
 
-def run_star_build(
-    spark: SparkSession,
-    staged: DataFrame,
-    star_root: str,
-    inputs: Iterable[str],
-) -> tuple[str, dict[str, int]]:
-    """Build and publish the five star tables from staged lines.
+def star_tables(staged: DataFrame) -> dict[str, TableSource]:
+    """What a star build publishes from staged lines.
 
     Dimensions and fact come from the same conformed lines, which are
     published first as ``conformed_lines`` (this cuts lineage, lets each table
-    read only the columns it needs, and serves later reports); the tables of a
-    build become visible together (see ``sources.publish``). The counts
-    returned are those of the five star tables.
+    read only the columns it needs, and serves later reports).
     """
 
     def from_conformed(build):
-        return lambda paths: build(read_table(spark, paths["conformed_lines"], CONFORMED_SCHEMA))
+        return lambda paths: build(read_table(staged.sparkSession, paths["conformed_lines"], CONFORMED_SCHEMA))
 
-    tables = {
+    return {
         "conformed_lines": retail.conform(staged),
         "dim_date": from_conformed(retail.date_dimension),
         "dim_store": from_conformed(retail.store_dimension),
@@ -91,7 +84,17 @@ def run_star_build(
         "dim_customer": from_conformed(retail.customer_dimension),
         "fact_sales": from_conformed(retail.fact_sales),
     }
-    version, counts = publish_tables(spark, tables, star_root, inputs)
+
+
+def run_star_build(
+    spark: SparkSession,
+    staged: DataFrame,
+    star_root: str,
+    inputs: Iterable[str],
+) -> tuple[str, dict[str, int]]:
+    """Build the five star tables from staged lines and publish them together (see
+    ``sources.publish``). Returns the version and the row counts of the five."""
+    version, counts = publish_tables(spark, star_tables(staged), star_root, inputs)
     return version, {name: counts[name] for name in STAR_TABLES}
 
 

@@ -474,3 +474,8 @@ fact_sales AS (
          order_date, quantity, unit_price, total_amount, channel
   FROM fact_full)
 """
+
+
+def warehouse_sql(lines: str) -> str:
+    """``WAREHOUSE_SQL`` over the order lines that the query ``lines`` returns."""
+    return f"WITH given_lines AS ({lines})," + WAREHOUSE_SQL.replace("order_lines", "given_lines").strip().removeprefix("WITH") + "\n"

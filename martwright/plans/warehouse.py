@@ -52,6 +52,10 @@ class Warehouse:
     def delivery_notes(self) -> DataFrame:
         return self.inputs.delivery_notes()
 
+    @cached_property
+    def catalog_additions(self) -> DataFrame:
+        return self.inputs.catalog_additions()
+
     @cached_property
     def flagged(self) -> DataFrame:
         return retail.flag_lines(self.lines, self.products)

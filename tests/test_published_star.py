@@ -4,12 +4,12 @@ import inspect
 
 import pytest
 
-from martwright.plans import analytics, jobs, quality_reports, star_reports
+from martwright.plans import analytics, baskets, deliveries, jobs, quality_reports, recovery, star_reports, trends
 from martwright.plans.warehouse import Warehouse
 
 REPORTS = [
     fn
-    for module in (quality_reports, star_reports, analytics)
+    for module in (quality_reports, star_reports, analytics, baskets, deliveries, recovery, trends)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
     if fn.__module__ == module.__name__ and "warehouse" in inspect.signature(fn).parameters and name != "landing_preview"
 ]
