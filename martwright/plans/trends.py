@@ -85,3 +85,56 @@ SELECT store_id, order_date, revenue, CAST(total AS DOUBLE) / 2800 AS expected,
        sqrt(CAST(28 * squares - total * total AS DOUBLE)) / 2800 AS spread
 FROM past WHERE n = 28 AND (28 * cents - total) * (28 * cents - total) > 9 * (28 * squares - total * total)
 """
+
+
+def demand_forecast(spark: SparkSession, root: str, days: int = 28, warehouse: Warehouse | None = None) -> DataFrame:
+    """Each product's daily units for the next ``days``, and the same for the last ``days`` as a
+    backtest that knows nothing of them.
+
+    A product's forecast is its level times the day's season. The season is shared by
+    all products: how the weekday and the month compare with an average day. The level
+    makes a product's forecasts of all known days add up to what it sold.
+    """
+    sold = (warehouse or Warehouse(spark, root)).conformed.where("product_id is not null and order_date is not null and quantity is not null")
+    daily = sold.groupBy("product_id", F.col("order_date").alias("day")).agg(F.sum("quantity").alias("units"))
+    first, last = daily.agg(F.min("day")).scalar(), daily.agg(F.max("day")).scalar()
+    before = F.date_sub(last, days)
+    seasons = _seasons(daily, first, F.date_add(last, days), {"backtest": before, "future": last})
+    products = daily.groupBy("product_id").agg(
+        F.coalesce(F.sum(F.when(F.col("day") <= before, F.col("units"))), F.lit(0)).alias("_backtest_units"), F.sum("units").alias("_future_units")
+    )
+    asked = products.withColumn("day", F.explode(F.sequence(F.date_add(before, 1), F.date_add(last, days))))
+    known = F.col("day") <= last
+    level_and_season = {p: F.col(f"_{p}_units") * F.col(f"_{p}_season") for p in ("backtest", "future")}
+    forecast = F.when(known, level_and_season["backtest"]).otherwise(level_and_season["future"])
+    return (
+        asked.join(seasons, "day")
+        .join(daily, ["product_id", "day"], "left")
+        .select(
+            "product_id",
+            "day",
+            F.when(known, "backtest").otherwise("future").alias("period"),
+            F.greatest(F.coalesce(forecast, F.lit(0.0)), F.lit(0.0)).alias("forecast_units"),
+            F.when(known, F.coalesce("units", F.lit(0))).alias("actual_units"),
+        )
+    )
+
+
+def _seasons(daily: DataFrame, first: Column, end: Column, known_until: dict[str, Column]) -> DataFrame:
+    """Every ``day`` from ``first`` to ``end`` with its season for each name in ``known_until``, as a
+    share of all known days together; only days up to the given one count as known."""
+    spine = daily.sparkSession.range(1).select(F.explode(F.sequence(first, end)).alias("day"))
+    units = daily.groupBy("day").agg(F.sum("units").alias("units"))
+    calendar = spine.join(units, "day", "left").withColumn("units", F.coalesce("units", F.lit(0)))
+    # A calendar has few days, so one task can compare them all.
+    everywhere = Window.partitionBy(F.lit(0))
+    for name, until in known_until.items():
+        own = F.when(F.col("day") <= until, F.greatest("units", F.lit(0)))
+        average = F.nullif(F.avg(own).over(everywhere), F.lit(0.0))
+        season = F.lit(1.0)
+        for part in (F.weekday("day"), F.month("day")):
+            season = season * F.coalesce(F.avg(own).over(Window.partitionBy(part)) / average, F.lit(1.0))
+        calendar = calendar.withColumn("_season", season)
+        total = F.sum(F.when(F.col("day") <= until, F.col("_season"))).over(everywhere)
+        calendar = calendar.withColumn(f"_{name}_season", F.col("_season") / F.nullif(total, F.lit(0.0)))
+    return calendar.select("day", *[f"_{name}_season" for name in known_until])
