@@ -23,9 +23,11 @@ def snapshot(df: DataFrame, keys: Sequence[str], date: str, aggs: Sequence[Colum
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, alias: str) -> DataFrame:
-    """Add ``alias``: the sum of ``value`` over the key's rows up to and including this one."""
+    """Add ``alias``: the sum of ``value`` over the key's rows up to and including this one,
+    NULL from the first NULL on."""
     w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(alias, F.sum(value).over(w))
+    known = F.count(value).over(w) == F.count(F.lit(1)).over(w)
+    return df.withColumn(alias, F.when(known, F.sum(value).over(w)))
 
 
 def band(value: Column | str, bounds: Sequence[float], labels: Sequence[str]) -> Column:

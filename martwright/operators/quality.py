@@ -97,12 +97,16 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], content: Sequence[str] |
     with ``content``, ``variant_count``, the number of distinct contents.
 
     Two aggregations with map-side combining: first per key and content, then
-    per key; a key repeated a billion times costs no more than its variants.
+    per key; a key repeated a billion times costs no more than its variants. Of the
+    content only 96 bits of hashes are shuffled, which tell a key's variants apart.
     """
     keys = list(keys)
     if content is None:
         return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("line_count")).where(F.col("line_count") > 1)
-    per_content = df.groupBy(*keys, *[c for c in content if c not in keys]).agg(F.count(F.lit(1)).alias("_n"))
+    # Hashes skip NULLs, so that each value comes with whether it is one.
+    parts = [p for c in content if c not in keys for p in (F.col(c).isNull(), F.col(c))]
+    hashed = df.select(*keys, F.xxhash64(*parts).alias("_long"), F.hash(*parts).alias("_short"))
+    per_content = hashed.groupBy(*keys, "_long", "_short").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_content.groupBy(*keys)
         .agg(F.sum("_n").cast("bigint").alias("line_count"), F.count(F.lit(1)).alias("variant_count"))

@@ -2,8 +2,7 @@
 revenue cuts, rankings and approximate aggregates.
 
 Joins to the small dimensions are skipped where the attribute is a function of
-a column the fact already has (a date's year or weekday); the store region is
-looked up through a size-checked broadcast. Rankings rank pre-aggregated rows,
+a column the fact already has (a date's year or weekday, a store's region). Rankings rank pre-aggregated rows,
 never raw lines.
 """
 
@@ -118,17 +117,12 @@ FROM (SELECT customer_id, min(order_date) AS first_order_date,
 """
 
 
-def _with_region(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
-    # dim_store is derived in the same plan; adaptive execution broadcasts it at runtime when small.
-    return left_lookup(fact, dim_store.select("store_id", "region"), ["store_id"])
-
-
 def revenue_by_region_month(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Lines, revenue and distinct buying customers per store region and month."""
     w = (warehouse or Warehouse(spark, root))
     fact = w.fact_sales.where(F.col("order_date").isNotNull()).select("store_id", "order_date", "customer_id", "total_amount")
-    dated = _with_region(fact, w.dim_store).select(
-        "region",
+    dated = fact.select(
+        retail.store_place()["region"].alias("region"),
         F.year("order_date").cast("int").alias("year"),
         F.month("order_date").cast("int").alias("month"),
         "customer_id",
@@ -298,7 +292,7 @@ def store_revenue_ranking(spark: SparkSession, root: str, warehouse: Warehouse |
     w = (warehouse or Warehouse(spark, root))
     fact = w.fact_sales.where(F.col("store_id").isNotNull() & F.col("order_date").isNotNull())
     yearly = fact.groupBy(F.year("order_date").cast("int").alias("year"), "store_id").agg(_revenue().alias("revenue"))
-    with_region = _with_region(yearly, w.dim_store)
+    with_region = yearly.withColumn("region", retail.store_place()["region"])
     rank = F.rank().over(Window.partitionBy("year", "region").orderBy(F.col("revenue").desc()))
     return with_region.select("year", "store_id", "region", "revenue", rank.cast("int").alias("rank"))
 
@@ -353,11 +347,11 @@ def late_revenue_restatement(spark: SparkSession, root: str, warehouse: Warehous
     early = F.coalesce(F.col("landed_at") < deadline, F.lit(False))
     out = landed.groupBy("order_date").agg(
         F.count_if(early).cast("bigint").alias("early_lines"),
-        F.coalesce(F.sum(F.when(early, F.col("total_amount"))), F.lit(0)).cast(AMOUNT).alias("early_revenue"),
+        F.coalesce(F.sum(F.when(early, F.col("total_amount"))), F.lit(0)).try_cast(AMOUNT).alias("early_revenue"),
         F.count(F.lit(1)).alias("final_lines"),
         _revenue().alias("final_revenue"),
     )
-    return out.withColumn("restated_revenue", (F.col("final_revenue") - F.col("early_revenue")).cast(AMOUNT))
+    return out.withColumn("restated_revenue", (F.col("final_revenue") - F.col("early_revenue")).try_cast(AMOUNT))
 
 
 LATE_REVENUE_RESTATEMENT_SQL = WAREHOUSE_SQL.replace(
@@ -386,7 +380,7 @@ def repeat_line_impact(spark: SparkSession, root: str, warehouse: Warehouse | No
     return copies.groupBy("tier").agg(
         F.sum("_n").cast("bigint").alias("lines"),
         F.sum(repeats).cast("bigint").alias("repeat_lines"),
-        F.coalesce(F.sum(F.when(F.col("total_amount").isNotNull(), F.col("total_amount") * repeats)), F.lit(0)).cast(AMOUNT).alias("repeat_amount"),
+        F.coalesce(F.sum(F.when(F.col("total_amount").isNotNull(), F.col("total_amount") * repeats)), F.lit(0)).try_cast(AMOUNT).alias("repeat_amount"),
     )
 
 
@@ -413,7 +407,7 @@ def tier_revenue_by_month(spark: SparkSession, root: str, warehouse: Warehouse |
     joined = per_day.join(tiers.select("customer_id", "order_date", "tier"), ["customer_id", "order_date"])
     return joined.groupBy(month_start("order_date").alias("month"), "tier").agg(
         F.sum("lines").cast("bigint").alias("lines"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast(AMOUNT).alias("revenue"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).try_cast(AMOUNT).alias("revenue"),
         F.count_distinct("customer_id").alias("customers"),
     )
 

@@ -68,21 +68,25 @@ def run_quality(
 def star_tables(staged: DataFrame) -> dict[str, TableSource]:
     """What a star build publishes from staged lines.
 
-    Dimensions and fact come from the same conformed lines, which are
-    published first as ``conformed_lines`` (this cuts lineage, lets each table
-    read only the columns it needs, and serves later reports).
+    Dimensions and fact come from the same conformed lines and the same daily
+    snapshots of price and spend. These are published first, so each is computed
+    once, later tables read only the columns they need, and later reports can use them.
     """
 
-    def from_conformed(build):
-        return lambda paths: build(read_table(staged.sparkSession, paths["conformed_lines"], CONFORMED_SCHEMA))
+    def build(function, *sources: str) -> TableSource:
+        return lambda paths: function(*[staged.sparkSession.read.parquet(paths[name]) for name in sources])
 
     return {
         "conformed_lines": retail.conform(staged),
-        "dim_date": from_conformed(retail.date_dimension),
-        "dim_store": from_conformed(retail.store_dimension),
-        "dim_product": from_conformed(retail.product_dimension),
-        "dim_customer": from_conformed(retail.customer_dimension),
-        "fact_sales": from_conformed(retail.fact_sales),
+        "daily_price": build(retail.daily_min_price, "conformed_lines"),
+        "daily_spend": build(retail.daily_spend, "conformed_lines"),
+        "dim_date": build(retail.date_dimension, "conformed_lines"),
+        "dim_store": build(retail.store_dimension, "conformed_lines"),
+        "dim_product": build(retail.product_versions, "daily_price"),
+        "dim_customer": build(retail.customer_versions, "daily_spend"),
+        "fact_sales": build(
+            lambda lines, price, spend: retail.fact_sales(lines, daily_price=price, spend=spend), "conformed_lines", "daily_price", "daily_spend"
+        ),
     }
 
 

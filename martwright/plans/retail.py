@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.keys import version_key
@@ -157,7 +157,11 @@ def product_versions(daily: DataFrame) -> DataFrame:
 
 
 def daily_spend(conformed: DataFrame) -> DataFrame:
-    """Each customer's spend per day bought; NULL amounts count as 0, exact decimals."""
+    """Each customer's spend per day bought; NULL amounts count as 0, exact decimals.
+
+    A day whose sum exceeds the type has NULL, and so has lifetime spend from that day
+    on; its tier is then the highest.
+    """
     amount = F.coalesce(F.col("total_amount"), F.lit(0).cast(AMOUNT))
     return snapshot(conformed, ["customer_id"], "order_date", [F.sum(amount).try_cast(AMOUNT).alias("daily_spend")])
 
@@ -210,15 +214,13 @@ def customer_versions(daily: DataFrame) -> DataFrame:
 
 def store_dimension(conformed: DataFrame) -> DataFrame:
     """One row per store id seen, with placeholder name, city and region."""
-    return dimension(
-        conformed,
-        "store_id",
-        {
-            "store_name": template("Store ", F.col("store_id")),
-            "city": cycle("store_id", STORE_CITIES),
-            "region": cycle("store_id", STORE_REGIONS),
-        },
-    )
+    return dimension(conformed, "store_id", {"store_name": template("Store ", F.col("store_id"))} | store_place())
+
+
+def store_place(store_id: str = "store_id") -> dict[str, Column]:
+    """City and region of a store. Both follow from its id, so lines need no join to know theirs."""
+    known = F.col(store_id).isNotNull()
+    return {"city": F.when(known, cycle(store_id, STORE_CITIES)), "region": F.when(known, cycle(store_id, STORE_REGIONS))}
 
 
 def order_date_spine(conformed: DataFrame) -> DataFrame:
@@ -264,9 +266,9 @@ FACT_COLUMNS = [
 ]
 
 
-def product_days(conformed: DataFrame) -> DataFrame:
-    """(product_id, order_date) -> product_sk, product_key and version_price for every day sold."""
-    days = version_days(daily_min_price(conformed), ["product_id"], "order_date", ["unit_price"], "product_sk")
+def product_days(daily: DataFrame) -> DataFrame:
+    """(product_id, order_date) -> product_sk, product_key and version_price for every day of a lowest-price snapshot."""
+    days = version_days(daily, ["product_id"], "order_date", ["unit_price"], "product_sk")
     return days.select(
         "product_id",
         "order_date",
@@ -276,25 +278,28 @@ def product_days(conformed: DataFrame) -> DataFrame:
     )
 
 
-def customer_days(conformed: DataFrame) -> DataFrame:
-    """(customer_id, order_date) -> customer_sk, customer_key and tier for every day bought."""
-    days = version_days(loyalty_tiers(conformed), ["customer_id"], "order_date", ["tier"], "customer_sk")
+def customer_days(daily: DataFrame) -> DataFrame:
+    """(customer_id, order_date) -> customer_sk, customer_key and tier for every day of a spend snapshot."""
+    days = version_days(tiers_from_daily(daily), ["customer_id"], "order_date", ["tier"], "customer_sk")
     return days.select(
         "customer_id", "order_date", "customer_sk", version_key("customer_id", "valid_from").alias("customer_key"), "tier"
     )
 
 
-def fact_sales(conformed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def fact_sales(
+    conformed: DataFrame, extra: tuple[str, ...] = (), daily_price: DataFrame | None = None, spend: DataFrame | None = None
+) -> DataFrame:
     """One row per conformed line with the product and customer versions valid on
     its date. ``extra`` keeps more version columns (``version_price``, ``tier``).
+    The daily snapshots of price and spend are taken from the lines if not given.
 
     The versions come from the same snapshots as the two history dimensions,
     mapped per (key, day): an equi-join that a size-aware planner can broadcast
     and that spreads a best-selling key over its days. Lines with a NULL key or
     date get NULL versions.
     """
-    with_product = left_lookup(conformed, product_days(conformed), ["product_id", "order_date"], spread_by=["order_id"])
-    with_both = left_lookup(with_product, customer_days(conformed), ["customer_id", "order_date"], spread_by=["order_id"])
+    with_product = left_lookup(conformed, product_days(daily_price or daily_min_price(conformed)), ["product_id", "order_date"], spread_by=["order_id"])
+    with_both = left_lookup(with_product, customer_days(spend or daily_spend(conformed)), ["customer_id", "order_date"], spread_by=["order_id"])
     return with_both.select(*FACT_COLUMNS, *extra)
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.calendar import calendar_columns
 from martwright.operators.history import check_history, scd2, snapshot
-from martwright.operators.joins import left_lookup
 from martwright.plans import retail
 from martwright.plans.retail import WAREHOUSE_SQL
 from martwright.plans.warehouse import Warehouse
@@ -164,16 +164,10 @@ AS_OF_CUSTOMER_SQL = WAREHOUSE_SQL + "SELECT order_id, customer_id, order_date,
 def dimension_lookup(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each staged line with its store's city and region and its date's calendar attributes."""
     w = (warehouse or Warehouse(spark, root))
-    lines = w.conformed.select("order_id", "store_id", "order_date")
-    # Both dimensions are derived in this plan; adaptive execution broadcasts
-    # them at runtime when their measured size is small.
-    stores = w.dim_store.select("store_id", "city", "region")
-    dates = w.dim_date.select(F.col("date").alias("order_date"), "year", "quarter", "month", "day_of_week", "is_weekend")
-    with_store = left_lookup(lines, stores, ["store_id"], spread_by=["order_id"])
-    with_date = left_lookup(with_store, dates, ["order_date"], spread_by=["order_id"])
-    return with_date.select(
-        "order_id", "store_id", "city", "region", "order_date", "year", "quarter", "month", "day_of_week", "is_weekend"
-    )
+    # All attributes follow from the line's own store and date, so nothing is joined.
+    attributes = {n: c.alias(n) for n, c in (retail.store_place() | calendar_columns("order_date")).items()}
+    columns = ["order_id", "store_id", "city", "region", "order_date", "year", "quarter", "month", "day_of_week", "is_weekend"]
+    return w.conformed.select(*[attributes.get(c, c) for c in columns])
 
 
 DIMENSION_LOOKUP_SQL = WAREHOUSE_SQL + """
@@ -209,10 +203,10 @@ def fact_reconciliation(spark: SparkSession, root: str, warehouse: Warehouse | N
         F.count_if(~F.col("dq_failed")).cast("bigint").alias("staged_lines"),
         F.count_if(F.col("dq_failed")).cast("bigint").alias("quarantined_lines"),
     )
-    staged_amount = w.conformed.agg(F.coalesce(F.sum("total_amount"), F.lit(0)).cast(AMOUNT).alias("staged_amount"))
+    staged_amount = w.conformed.agg(F.coalesce(F.sum("total_amount"), F.lit(0)).try_cast(AMOUNT).alias("staged_amount"))
     fact = w.fact_sales.agg(
         F.count(F.lit(1)).alias("fact_lines"),
-        F.coalesce(F.sum("total_amount"), F.lit(0)).cast(AMOUNT).alias("fact_amount"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).try_cast(AMOUNT).alias("fact_amount"),
         F.count_if(F.col("product_key").isNull()).cast("bigint").alias("lines_without_product_version"),
         F.count_if(F.col("customer_key").isNull()).cast("bigint").alias("lines_without_customer_version"),
     )
@@ -291,7 +285,7 @@ def unresolved_fact_rows(spark: SparkSession, root: str, warehouse: Warehouse |
         .groupBy(*flags)
         .agg(
             F.count(F.lit(1)).alias("line_count"),
-            F.coalesce(F.sum("total_amount"), F.lit(0)).cast(AMOUNT).alias("amount_kept"),
+            F.coalesce(F.sum("total_amount"), F.lit(0)).try_cast(AMOUNT).alias("amount_kept"),
         )
     )
 

@@ -61,7 +61,7 @@ def store_sales_alerts(spark: SparkSession, root: str, warehouse: Warehouse | No
     lines = (warehouse or Warehouse(spark, root)).conformed.where("store_id is not null and order_date is not null")
     revenue = F.coalesce(F.sum("total_amount"), F.lit(0)).try_cast(AMOUNT).alias("revenue")
     daily = lines.groupBy("store_id", "order_date").agg(revenue)
-    last = lines.agg(F.max("order_date")).scalar()
+    last = daily.agg(F.max("order_date")).scalar()
     filled = fill_days(daily, ["store_id"], "order_date", {"revenue": F.lit(0).cast(AMOUNT)}, last)
     return breaks(filled, ["store_id"], "order_date", "revenue")
 

@@ -24,7 +24,7 @@ def start_daily_revenue(
     passing = retail.staged_lines(retail.flag_lines(lines, products))
     counted = retail.conform(passing).where(F.col("order_date").isNotNull())
     totals = counted.groupBy("order_date", "channel").agg(
-        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("total_amount"), F.lit(0)).cast(AMOUNT).alias("revenue")
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("total_amount"), F.lit(0)).try_cast(AMOUNT).alias("revenue")
     )
     out = out_root.rstrip("/")
 

@@ -114,3 +114,9 @@ def test_extra_rules_quarantine_more_lines(spark):
     flagged = retail.flag_lines(lines, catalog(spark, [1]), [unparseable])
     got = {r["order_id"]: (r["dq_failed"], r["failed_rules"]) for r in flagged.collect()}
     assert got == {"a": (False, ""), "b": (True, "quantity_unparseable")}
+
+
+def test_variants_that_differ_only_in_where_a_null_stands(spark):
+    rows = [("a", "x", None), ("a", None, "x"), ("a", None, "x"), ("a", "", None), ("b", "x", None)]
+    got = duplicate_keys(spark.createDataFrame(rows, "id string, p string, q string"), ["id"], ["id", "p", "q"]).collect()
+    assert [tuple(r) for r in got] == [("a", 4, 3)]

@@ -165,3 +165,11 @@ def test_history_tracks_several_columns(spark):
         (1, 4, None, 2, D(2025, 1, 6), None),
         (2, 1, "A", None, D(2025, 1, 1), None),
     ]
+
+
+def test_spend_beyond_the_type_leaves_later_lifetime_spend_unknown(spark):
+    # Made-up prices whose sum on one day exceeds decimal(18,2).
+    rows = [(f"a{i}", "1", "1", "1", "1000000000", "9999999.99", "2025-01-02") for i in range(2)]
+    conformed = retail.conform(staged(spark, [("b", "1", "1", "1", "1", "5", "2025-01-01"), *rows, ("c", "1", "1", "1", "1", "5", "2025-01-03")]))
+    tiers = retail.loyalty_tiers(conformed).orderBy("order_date").collect()
+    assert [(r["cumulative_spend"], r["tier"]) for r in tiers] == [(5, "Bronze"), (None, "Gold"), (None, "Gold")]
