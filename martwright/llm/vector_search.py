@@ -31,6 +31,8 @@ def _postings(weights: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarr
     term = np.concatenate([np.arange(n) for n in lengths])
     weight = np.concatenate(weights)
     item, term, weight = (x[weight != 0] for x in (item, term, weight))
+    if not len(item):
+        return {}
     order = np.argsort(term, kind="stable")
     terms, at = np.unique(term[order], return_index=True)
     return {

@@ -28,6 +28,12 @@ def test_equals_a_full_comparison(spark, monkeypatch, block):
     assert vector_search.top_k(df.where("vec_id < 2"), df.where("vec_id < 3"), 5).count() == 4
 
 
+def test_blocks_of_zero_vectors_and_repeated_ids(spark):
+    zeros = spark.createDataFrame([(i, [0, 0]) for i in (3, 1, 2, 1)], "vec_id bigint, weights array<bigint>")
+    found = vector_search.top_k(zeros.where("vec_id = 2"), zeros, 2).collect()
+    assert sorted(tuple(r) for r in found) == [(2, 1, 1, 0), (2, 2, 1, 0)]
+
+
 def test_weights_are_floored_doubles_and_odd_vectors_take_no_part(spark):
     rows = [(1, [0.1, -0.1]), (2, None), (3, [0.5, None]), (4, [math.nan, 1.0]), (5, [math.inf]), (6, [])]
     df = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
