@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.pieces import spans
 from martwright.llm.storage import stored
-from martwright.llm.word_tokens import WordTokenizer, read_tokenizer
+from martwright.llm.word_tokens import read_tokenizer, worker_tokenizer
 from martwright.llm.words import slices
 
 CAPACITY = 4096
@@ -129,7 +129,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, wit
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = worker_tokenizer(definition)
         for batch in batches:
             for part in slices(batch):
                 ids, ends = tokenizer.ids(part.column("text"))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 class PieceCache:
-    """Encodes pieces with ``encode``, which gets distinct pieces that it has not seen."""
+    """Encodes pieces with ``encode``, which gets distinct pieces that it has not seen.
+    Known ids are kept as bytes, which need far less memory than lists."""
 
     def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]]):
-        self.encode, self.known = encode, {}
+        self.encode: Callable[[list[bytes]], Iterable[list[int]]] = encode
+        self.known: dict[bytes, bytes] = {}
 
     def ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many each piece has."""
@@ -31,10 +33,10 @@ class PieceCache:
         if len(self.known) > CACHE_PIECES:
             self.known.clear()
         missing = [p for p in distinct if p not in self.known]
-        self.known.update(zip(missing, self.encode(missing), strict=True))
+        self.known.update((p, array("i", ids).tobytes()) for p, ids in zip(missing, self.encode(missing), strict=True))
         found = [self.known[p] for p in distinct]
-        length = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.int32, int(length.sum()))
+        length = np.fromiter(map(len, found), np.int64, len(found)) // array("i").itemsize
+        flat = np.frombuffer(b"".join(found), np.intc).astype(np.int32, copy=False)
         chosen = coded.indices.to_numpy()
         counts = length[chosen]
         return flat[spans((np.cumsum(length) - length)[chosen], counts)], counts

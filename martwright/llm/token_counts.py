@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.storage import stored
-from martwright.llm.word_tokens import WordTokenizer, read_tokenizer
+from martwright.llm.word_tokens import read_tokenizer, worker_tokenizer
 from martwright.llm.words import slices
 from martwright.session import scratch_path
 
@@ -48,7 +48,7 @@ def count_tokens(docs: DataFrame, definition: str, cache: str) -> DataFrame:
     keys = stored(texts.select("doc_id", "digest", F.octet_length("text").cast("bigint").alias("n_bytes")), "text_digests")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = worker_tokenizer(definition)
         for batch in batches:
             for part in slices(batch):
                 counts = np.diff(tokenizer.ids(part.column("text"))[1])
