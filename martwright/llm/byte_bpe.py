@@ -48,6 +48,8 @@ _OPENED = {
     SPACE: IN_WHITE, WHITE: IN_WHITE, LAST_WHITE: DONE, LAST_SPACE: BLANK, BORDER: DONE,
 }
 STRETCH = 64
+# Longer pieces are merged with a heap.
+SHORT_PIECE = 40
 
 
 def step(state: int, symbol: int) -> tuple[int, bool]:
@@ -140,6 +142,8 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Join neighbouring parts of a piece, lowest rank first and then leftmost, until none can be joined."""
     if piece in ranks:
         return [ranks[piece]]
+    if len(piece) <= SHORT_PIECE:
+        return _merge_short(piece, ranks)
     ends = list(range(1, len(piece) + 1))  # end of the part that starts at each place
     before = list(range(-1, len(piece) - 1))
 
@@ -166,6 +170,22 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return parts
 
 
+def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """``merge`` by looking at all pairs each time, which is faster while they are few."""
+    rank, never = ranks.get, 1 << 62
+    parts = [piece[i : i + 1] for i in range(len(piece))]
+    pairs = [rank(piece[i : i + 2], never) for i in range(len(piece) - 1)]
+    while pairs and (lowest := min(pairs)) < never:
+        at = pairs.index(lowest)
+        parts[at] += parts.pop(at + 1)
+        del pairs[at]
+        if at < len(pairs):
+            pairs[at] = rank(parts[at] + parts[at + 1], never)
+        if at:
+            pairs[at - 1] = rank(parts[at - 1] + parts[at], never)
+    return [ranks[p] for p in parts]
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks, as stored one per line in base64."""
     with open(path, "rb") as file:
@@ -204,7 +224,7 @@ def _token_lengths(ranks: dict[bytes, int]) -> np.ndarray:
     return length
 
 
-def _small(batch: pa.RecordBatch, ids: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def _small(batch: pa.RecordBatch, ids: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Runs of rows that hold about so many ids."""
     offsets, at = batch.column("ids").offsets.to_numpy(), 0
     while at < batch.num_rows:
