@@ -12,8 +12,9 @@ Two documents are linked when the Jaccard similarity of their distinct
 3. Blocks that still hold several components are searched with an R-tree:
    shingles are hashed into ``GROUPS`` groups, a document's group counts are a
    point, and the summed minima of two points (or of two nodes' upper corners)
-   bound the overlap from above. Only pairs that the bound lets through are
-   compared.
+   bound the overlap from above. Members without a possible partner in another
+   component drop out. The others are compared in full inside their block, which
+   returns only links that join components: fewer than it has members.
 """
 
 from __future__ import annotations
@@ -39,8 +40,10 @@ FOLD = 4
 NODE_ENTRIES = 16
 # Larger blocks are searched part against part, each pair of parts in its own group.
 BLOCK_DOCUMENTS = 4096
+BLOCK_SHINGLES = 4_000_000
 SKETCH_BITS = 27
-_HALF = np.uint64(1 << 63)
+# Shingles that occur about this often come last in a document's order.
+COMMON = 12
 
 
 def shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -56,18 +59,22 @@ def shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 
 def _sketched(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """Half of all shingles are enough to fill the first quarter of a document's order."""
     for part in slices(batch):
-        yield np.concatenate([s[: np.searchsorted(s, _HALF)] for s in shingle_sets(part)])
+        yield np.concatenate(list(shingle_sets(part)))
 
 
 def signature(shingles: np.ndarray, repeated: Repeated) -> np.ndarray:
-    """Those shingles of the document's prefix that another document may hold too."""
-    low = shingles[: np.searchsorted(shingles, _HALF)]
-    shared = np.ones(len(shingles), bool)
-    shared[: len(low)] = repeated.maybe(low)
-    need = len(shingles) - -(-SIMILARITY * len(shingles) // 100) + 1
-    return shingles[shared][: max(need - int((~shared).sum()), 0)]
+    """Those shingles of the document's prefix that another document may hold too.
+
+    In the order that all documents follow, surely unique shingles come first and
+    common ones last, so that few documents are found by a common one.
+    """
+    shared = shingles[repeated.maybe(shingles)]
+    need = len(shingles) - -(-SIMILARITY * len(shingles) // 100) + 1 - (len(shingles) - len(shared))
+    if need <= 0:
+        return shared[:0]
+    common = repeated.common(shared)
+    return np.concatenate([shared[~common], shared[common]])[:need]
 
 
 def _longs(values: list[np.ndarray]) -> pa.Array:
@@ -161,39 +168,91 @@ class CountTree:
         return x[inside], y[inside]
 
 
-def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Search the blocks of one partition; rows of a block and pair of parts lie together."""
-    rest = None
-    for batch in batches:
-        held = batch if rest is None else pd.concat([rest, batch])
-        last = held.iloc[-1]
-        unfinished = (held["mark"] == last["mark"]) & (held["left"] == last["left"]) & (held["right"] == last["right"])
-        rest = held[unfinished]
-        yield from _search_blocks(held[~unfinished])
-    if rest is not None:
-        yield from _search_blocks(rest)
-
-
-def _search_blocks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    keys = rows[["mark", "left", "right"]].to_numpy()
-    begins = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))) if len(rows) else np.zeros(0, int)
-    node, component, part = (rows[c].to_numpy() for c in ("node", "component", "part"))
-    counts = np.frombuffer(b"".join(rows["counts"]), np.int32).reshape(-1, GROUPS)
+def _by_block(search):
+    """Apply ``search`` to each block and pair of parts; their rows lie together in a partition."""
+    keys = ["mark", "left", "right"]
+
+    def blocks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        for _, block in rows.groupby(keys, sort=False):
+            yield from search(block.reset_index(drop=True))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            unfinished = (batch[keys] == batch[keys].iloc[-1]).all(axis=1)
+            if held and not (batch[keys].iloc[0] == held[0][keys].iloc[0]).all():
+                yield from blocks(pd.concat(held))
+                held = []
+            if not unfinished.all():
+                yield from blocks(pd.concat([*held, batch[~unfinished]]))
+                held = []
+            held.append(batch[unfinished])
+        if held:
+            yield from blocks(pd.concat(held))
+
+    return run
+
+
+def _bounded_pairs(block: pd.DataFrame, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of different components that the R-tree's bound lets through."""
+    component, part = block["component"].to_numpy(), block["part"].to_numpy()
+    left, right = block.loc[0, ["left", "right"]]
     # Neighbours in a tree should have similar sizes, and one component where possible.
-    size_class = np.log(counts.sum(axis=1)) // 0.1
-    found = []
-    for begin, end in zip(begins, np.append(begins[1:], len(rows)), strict=True):
-        own = begin + np.lexsort((component[begin:end], size_class[begin:end]))
-        _, left, right = keys[begin]
-        one = own[part[own] == left]
-        two = own[part[own] == right]
-        if len(one) and len(two):
-            tree = CountTree(counts[one], component[one])
-            for a, b in tree.join(tree if left == right else CountTree(counts[two], component[two])):
-                found.append((node[one[a]], node[two[b]]))
-    if found:
-        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-        yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+    order = np.lexsort((component, np.log(counts.sum(axis=1)) // 0.1))
+    one, two = order[part[order] == left], order[part[order] == right]
+    if len(one) and len(two):
+        tree = CountTree(counts[one], component[one])
+        for a, b in tree.join(tree if left == right else CountTree(counts[two], component[two])):
+            yield one[a], two[b]
+
+
+def _with_partner(block: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Rows that may have a link to another component, at most the block's own rows.
+
+    A pair that shares several blocks counts in one of them only.
+    """
+    counts = np.frombuffer(b"".join(block["counts"]), np.int32).reshape(-1, GROUPS)
+    mark = block["mark"].iloc[0]
+    marks, fine = [set(m) for m in block["marks"]], block["fine"].tolist()
+    found = [False] * len(block)
+    for a, b in _bounded_pairs(block, counts):
+        for i, j in zip(a.tolist(), b.tolist(), strict=True):
+            if not (found[i] and found[j]) and min(marks[i] & marks[j]) == mark and may_be_similar(fine[i], fine[j]):
+                found[i] = found[j] = True
+    if any(found):
+        yield block.loc[found, ["mark", "left", "right", "node", "component", "part"]]
+
+
+def _connecting_links(block: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Links that join the block's components, each pair compared in full: fewer than it has rows."""
+    sets = [np.asarray(s, np.int64).view(np.uint64) for s in block["shingles"]]
+    size = np.array([len(s) for s in sets])
+    known, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    places = np.split(flat, np.cumsum(size)[:-1])
+    inside = np.zeros(len(known), bool)
+    node = block["node"].tolist()
+    # Components that have met carry the same label.
+    label = np.unique(block["component"], return_inverse=True)[1]
+    links = []
+    for a, b in _bounded_pairs(block, np.stack([group_counts(s) for s in sets])):
+        order = np.argsort(a, kind="stable")
+        a, b = a[order], b[order]
+        for i, others in zip(np.unique(a), np.split(b, np.flatnonzero(np.diff(a)) + 1), strict=False):
+            others = others[label[others] != label[i]]
+            if not len(others):
+                continue
+            inside[places[i]] = True
+            begins = np.cumsum(size[others]) - size[others]
+            both = np.add.reduceat(inside[np.concatenate([places[j] for j in others])], begins, dtype=np.int64)
+            inside[places[i]] = False
+            for j in others[both * (100 + SIMILARITY) >= SIMILARITY * (size[i] + size[others])]:
+                if label[i] != label[j]:
+                    label[label == label[j]] = label[i]
+                    links.append((node[i], node[j]))
+    if links:
+        yield pd.DataFrame(links, columns=["a", "b"])
 
 
 def _counts(shingles: pd.Series) -> pd.Series:
@@ -220,18 +279,18 @@ def _fine(shingles: pd.Series) -> pd.Series:
     return shingles.map(packed)
 
 
-def _may_be_similar(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Whether the summed minima of fine counts leave room for a link."""
+def may_be_similar(a: bytes | None, b: bytes | None) -> bool:
+    """Whether the summed minima of two documents' fine counts leave room for a link."""
+    if a is None or b is None:
+        return True
+    x, y = (np.frombuffer(c, np.uint8) for c in (a, b))
+    groups = min(len(x), len(y))
+    x, y = (c if len(c) == groups else c.reshape(-1, groups).sum(axis=0) for c in (x, y))
+    return bool(np.minimum(x, y).sum(dtype=np.int64) * (100 + SIMILARITY) >= SIMILARITY * (x.sum(dtype=np.int64) + y.sum(dtype=np.int64)))
 
-    def room(a: bytes | None, b: bytes | None) -> bool:
-        if a is None or b is None:
-            return True
-        x, y = (np.frombuffer(c, np.uint8).astype(np.int64) for c in (a, b))
-        groups = min(len(x), len(y))
-        x, y = (c.reshape(-1, groups).sum(axis=0) for c in (x, y))
-        return bool(np.minimum(x, y).sum() * (100 + SIMILARITY) >= SIMILARITY * (x.sum() + y.sum()))
 
-    return pd.Series([room(a, b) for a, b in zip(left, right, strict=True)], dtype=bool)
+def _may_be_similar(left: pd.Series, right: pd.Series) -> pd.Series:
+    return pd.Series([may_be_similar(a, b) for a, b in zip(left, right, strict=True)], dtype=bool)
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -274,7 +333,7 @@ def similar_documents(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFr
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    repeated = spark.sparkContext.broadcast(find_repeated(docs, _sketched, sketch_bits, depth=2))
+    repeated = spark.sparkContext.broadcast(find_repeated(docs, _sketched, sketch_bits, depth=2, many=COMMON))
     features = stored(
         docs.mapInArrow(
             _features(repeated),
@@ -298,13 +357,14 @@ def similar_documents(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFr
             F.min("node").alias("hub"),
             F.min_by("size", "node").alias("hub_size"),
             F.count("*").alias("members"),
+            F.sum("size").alias("shingles"),
             F.bit_xor(F.xxhash64("node")).alias("x"),
             F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"),
         )
         .where("members > 1")
         .groupBy("hub", "hub_size", "members", "x", "y")
-        .agg(F.min("mark").alias("mark"))
-        .select("mark", "hub", "hub_size", "members")
+        .agg(F.min("mark").alias("mark"), F.max("shingles").alias("shingles"))
+        .select("mark", "hub", "hub_size", "members", "shingles")
     )
     members = stored(marks.join(blocks, "mark"), "shingle_blocks")
     # Sets of too different sizes cannot be linked, so they are not fetched for comparison.
@@ -320,23 +380,30 @@ def similar_documents(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFr
         .where("low != high")
         .select("mark")
     )
-    parts = F.ceil(F.col("members") / BLOCK_DOCUMENTS).cast("int")
-    searched = (
-        labelled.join(mixed, "mark")
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select("mark", "node", "component", "part", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"))
+    parts = F.ceil(F.greatest(F.col("members") / BLOCK_DOCUMENTS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    labelled = stored(labelled.join(mixed, "mark").select("mark", "node", "component", parts.alias("parts")), "shingle_blocks")
+    searched = labelled.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int")).select(
+        "mark", "node", "component", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    )
+    searched = searched.select("mark", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"), "node", "component", "part")
+    points = labelled.groupBy("node").agg(F.collect_set("mark").alias("marks")).join(
+        nodes.select("node", "fine", F.pandas_udf(_counts, "binary")("shingles").alias("counts")), "node"
     )
-    points = nodes.select("node", F.pandas_udf(_counts, "binary")("shingles").alias("counts"))
     keys = ["mark", "left", "right"]
-    candidates = (
+    possible = stored(
         searched.join(points, "node")
         .repartition(*keys)
         .sortWithinPartitions(*keys)
-        .mapInPandas(_search, "a bigint, b bigint")
-        .distinct()
+        .mapInPandas(_by_block(_with_partner), searched.schema),
+        "shingle_candidates",
+    )
+    more = stored(
+        possible.join(nodes.select("node", "shingles"), "node")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys)
+        .mapInPandas(_by_block(_connecting_links), "a bigint, b bigint"),
+        "shingle_links",
     )
-    more = stored(_linked(candidates, nodes), "shingle_links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 

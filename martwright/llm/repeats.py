@@ -5,6 +5,8 @@ hit, the cells are added up by region, and what comes back is one bit per cell,
 set where at least two keys met. A key is *maybe repeated* if its bit is set in
 every row of the sketch. Counts are only ever overestimated, so a key that
 occurs twice is never missed; a full sketch only lets more keys through.
+On request a second bit tells where many keys met, which separates common keys
+from rare ones.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from martwright.llm.words import mix
 
 REGION_BITS = 16
 # A task sends its cells whenever it holds this many keys.
-FLUSH_KEYS = 4_000_000
+FLUSH_KEYS = 500_000
 
 
 def cells_of(keys: np.ndarray, bits: int, depth: int) -> Iterator[np.ndarray]:
@@ -31,24 +33,31 @@ def cells_of(keys: np.ndarray, bits: int, depth: int) -> Iterator[np.ndarray]:
 
 
 class Repeated:
-    """One bit per cell of the merged sketch; ``maybe`` tests keys against it."""
+    """One bit per cell of the merged sketch for each level; ``maybe`` tests keys against
+    the first level (at least two hits), ``common`` against the second, if there is one."""
 
-    def __init__(self, packed: np.ndarray, bits: int, depth: int):
-        self.packed, self.bits, self.depth = packed, bits, depth
+    def __init__(self, packed: np.ndarray, bits: int, depth: int, many: np.ndarray | None = None):
+        self.packed, self.bits, self.depth, self.many = packed, bits, depth, many
 
     def maybe(self, keys: np.ndarray) -> np.ndarray:
+        return self._set(self.packed, keys)
+
+    def common(self, keys: np.ndarray) -> np.ndarray:
+        return np.zeros(len(keys), bool) if self.many is None else self._set(self.many, keys)
+
+    def _set(self, packed: np.ndarray, keys: np.ndarray) -> np.ndarray:
         found = np.ones(len(keys), bool)
         for cells in cells_of(keys, self.bits, self.depth):
-            found &= (self.packed[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            found &= (packed[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
         return found
 
 
-def _packed_cells(keys: list[np.ndarray], bits: int, depth: int) -> pa.RecordBatch:
+def _packed_cells(keys: list[np.ndarray], bits: int, depth: int, most: int) -> pa.RecordBatch:
     cells = np.sort(np.concatenate([c for part in keys for c in cells_of(part, bits, depth)]))
-    # Two hits are as good as any number: a common key costs no more than that.
-    third = np.zeros(len(cells), bool)
-    third[2:] = cells[2:] == cells[:-2]
-    cells = cells[~third]
+    # ``most`` hits are as good as any number: a common key costs no more than that.
+    spare = np.zeros(len(cells), bool)
+    spare[most:] = cells[most:] == cells[:-most]
+    cells = cells[~spare]
     regions, at = np.unique(cells >> np.uint64(REGION_BITS), return_index=True)
     offsets = np.append(at, len(cells)).astype(np.int32) * 2
     low = cells.astype(np.uint16)
@@ -56,12 +65,14 @@ def _packed_cells(keys: list[np.ndarray], bits: int, depth: int) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array(regions.astype(np.int32)), hits], names=["region", "hits"])
 
 
-def find_repeated(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterable[np.ndarray]], bits: int, depth: int) -> Repeated:
+def find_repeated(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterable[np.ndarray]], bits: int, depth: int, many: int = 2) -> Repeated:
     """Sketch the keys that ``keys`` draws from each batch of ``df``.
 
     ``2 ** bits`` cells in each of ``depth`` rows; the result takes an eighth of
-    a byte per cell, whatever the size of the corpus.
+    a byte per cell, whatever the size of the corpus, and twice that if keys that
+    occur at least ``many`` (up to 127) times are to be told apart.
     """
+    levels = sorted({2, many})
 
     def hit(batches):
         held, count = [], 0
@@ -70,10 +81,10 @@ def find_repeated(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterable[np.nd
                 held.append(part)
                 count += len(part)
                 if count >= FLUSH_KEYS:
-                    yield _packed_cells(held, bits, depth)
+                    yield _packed_cells(held, bits, depth, many)
                     held, count = [], 0
         if count:
-            yield _packed_cells(held, bits, depth)
+            yield _packed_cells(held, bits, depth, many)
 
     def add(batches):
         counts: dict[int, np.ndarray] = {}
@@ -81,10 +92,10 @@ def find_repeated(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterable[np.nd
             for region, hits in zip(batch.column("region").to_pylist(), batch.column("hits"), strict=True):
                 cells = np.frombuffer(hits.as_buffer(), np.uint16)
                 own = counts.setdefault(region, np.zeros(1 << REGION_BITS, np.uint8))
-                own[cells] = np.minimum(own[cells] + 1, 2)
-                own[cells[1:][cells[1:] == cells[:-1]]] = 2
+                at = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+                own[cells[at]] = np.minimum(own[cells[at]] + np.diff(np.append(at, len(cells))), many)
         for region, own in counts.items():
-            packed = np.packbits(own > 1, bitorder="little").tobytes()
+            packed = b"".join(np.packbits(own >= level, bitorder="little").tobytes() for level in levels)
             yield pa.RecordBatch.from_pydict({"region": pa.array([region], pa.int32()), "repeated": pa.array([packed], pa.binary())})
 
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -93,8 +104,8 @@ def find_repeated(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterable[np.nd
         .repartition(parts, F.col("region"))
         .mapInArrow(add, "region int, repeated binary")
     )
-    packed = np.zeros((depth << bits) // 8, np.uint8)
+    packed = np.zeros((len(levels), (depth << bits) // 8), np.uint8)
     step = (1 << REGION_BITS) // 8
     for row in merged.toLocalIterator():
-        packed[row["region"] * step : (row["region"] + 1) * step] = np.frombuffer(row["repeated"], np.uint8)
-    return Repeated(packed, bits, depth)
+        packed[:, row["region"] * step : (row["region"] + 1) * step] = np.frombuffer(row["repeated"], np.uint8).reshape(len(levels), step)
+    return Repeated(packed[0], bits, depth, packed[1] if len(levels) > 1 else None)

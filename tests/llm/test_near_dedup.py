@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from martwright.llm import near_dedup
@@ -106,3 +107,23 @@ def test_fine_counts_never_rule_out_a_linked_pair():
     kept = near_dedup._may_be_similar(near_dedup._fine(pd.Series(lefts)), near_dedup._fine(pd.Series(rights)))
     assert any(linked) and not (np.array(linked) & ~kept.to_numpy()).any()
     assert not kept.all()
+
+
+def test_a_dense_block_returns_fewer_links_than_members():
+    rng = np.random.default_rng(9)
+    core = rng.integers(0, 1 << 62, 200)
+    sets = [np.unique(np.append(core, rng.integers(0, 1 << 62, 10))) for _ in range(40)] + [rng.integers(0, 1 << 62, 210)]
+    nodes = np.arange(len(sets))
+    block = pd.DataFrame({"mark": 1, "left": 0, "right": 0, "node": nodes, "component": nodes, "part": 0, "shingles": sets})
+    links = pd.concat(near_dedup._connecting_links(block))
+    assert len(links) == 39
+    assert set(links["a"]) | set(links["b"]) == set(range(40))
+
+
+def test_common_shingles_come_last_in_the_order(spark):
+    rows = [f"v w x y z own{i}" for i in range(near_dedup.COMMON)] + ["k l m n o", "k l m n o"]
+    repeated = near_dedup.find_repeated(documents(spark, list(enumerate(rows))), near_dedup._sketched, 20, depth=2, many=near_dedup.COMMON)
+    batch = pa.RecordBatch.from_pydict({"text": ["v w x y z", "k l m n o", "p q r s t"]})
+    common, twice, once = (s for s in near_dedup.shingle_sets(batch))
+    assert [bool(repeated.maybe(s)[0]) for s in (common, twice, once)] == [True, True, False]
+    assert [bool(repeated.common(s)[0]) for s in (common, twice, once)] == [True, False, False]
