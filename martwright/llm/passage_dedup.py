@@ -32,8 +32,6 @@ from martwright.llm.words import Words, hash_windows, hash_words, slices, split_
 WINDOW = 13
 ANCHOR = 5
 SKETCH_BITS = 28
-# So many keys of copies are sent to every executor, about 100 MB; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
 # Rows may share an id and differ in text, so what is cut is looked up by both.
 ROW_KEY = ["doc_id", "text_hash"]
 
@@ -159,8 +157,6 @@ def remove_passages(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFram
     keys = stored(rows.where("doc_id is not null and text is not null").select(*ROW_KEY, F.sha2("text", 256).alias("digest")), "text_digests")
     groups = keys.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     copies = stored(keys.join(groups, "digest").where("doc_id > first").select(*ROW_KEY).distinct(), "text_copies")
-    if copies.count() <= BROADCAST_IDS:
-        copies = F.broadcast(copies)
     starts = repeated_windows(rows.where("doc_id is not null").join(copies, ROW_KEY, "left_anti"), sketch_bits)
     cut = (
         rows.join(copies.withColumn("copy", F.lit(True)), ROW_KEY, "left")
