@@ -132,7 +132,7 @@ def repeated_windows(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFra
     repeated = docs.sparkSession.sparkContext.broadcast(find_repeated(docs, _sketched, sketch_bits, depth=2))
     # Both uses below hash the texts again, which takes less than keeping all windows would.
     windows = docs.mapInArrow(_windows(repeated), "doc_id bigint, text_hash bigint, word bigint, high bigint, low bigint")
-    first = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    first = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"))
     return (
         windows.join(first, ["high", "low"])
         .where("doc_id > first")
