@@ -31,3 +31,11 @@ def test_duplicates_across_batches_and_restarts(spark, workdir):
         "passed_rows": 4,
         "failed_rows": 4,
     }
+
+
+def test_order_ids_are_counted_by_spark_alone(spark, workdir):
+    # One made-up line; a Python function called for each id would be slow on many ids.
+    _arrive(spark, f"{workdir}/in", [{"order_id": "a"}])
+    query = start_quality_counters(line_stream(spark, f"{workdir}/in"), catalog(spark, [1]), f"{workdir}/out", f"{workdir}/checkpoint")
+    query.awaitTermination()
+    assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
