@@ -267,23 +267,19 @@ FACT_COLUMNS = [
 
 
 def product_days(daily: DataFrame) -> DataFrame:
-    """(product_id, order_date) -> product_sk, product_key and version_price for every day of a lowest-price snapshot."""
+    """(product_id, order_date) -> product_sk, product_from (the version's first day) and version_price
+    for every day of a lowest-price snapshot."""
     days = version_days(daily, ["product_id"], "order_date", ["unit_price"], "product_sk")
     return days.select(
-        "product_id",
-        "order_date",
-        "product_sk",
-        version_key("product_id", "valid_from").alias("product_key"),
-        F.col("unit_price").alias("version_price"),
+        "product_id", "order_date", "product_sk", F.col("valid_from").alias("product_from"), F.col("unit_price").alias("version_price")
     )
 
 
 def customer_days(daily: DataFrame) -> DataFrame:
-    """(customer_id, order_date) -> customer_sk, customer_key and tier for every day of a spend snapshot."""
+    """(customer_id, order_date) -> customer_sk, customer_from (the version's first day) and tier
+    for every day of a spend snapshot."""
     days = version_days(tiers_from_daily(daily), ["customer_id"], "order_date", ["tier"], "customer_sk")
-    return days.select(
-        "customer_id", "order_date", "customer_sk", version_key("customer_id", "valid_from").alias("customer_key"), "tier"
-    )
+    return days.select("customer_id", "order_date", "customer_sk", F.col("valid_from").alias("customer_from"), "tier")
 
 
 def fact_sales(
@@ -296,11 +292,15 @@ def fact_sales(
     The versions come from the same snapshots as the two history dimensions,
     mapped per (key, day): an equi-join that a size-aware planner can broadcast
     and that spreads a best-selling key over its days. Lines with a NULL key or
-    date get NULL versions.
+    date get NULL versions. Version keys are long texts that don't compress, so the
+    joins carry each version's first day, and the keys are made from it afterwards.
     """
     with_product = left_lookup(conformed, product_days(daily_price or daily_min_price(conformed)), ["product_id", "order_date"], spread_by=["order_id"])
     with_both = left_lookup(with_product, customer_days(spend or daily_spend(conformed)), ["customer_id", "order_date"], spread_by=["order_id"])
-    return with_both.select(*FACT_COLUMNS, *extra)
+    keyed = with_both.withColumns(
+        {"product_key": version_key("product_id", "product_from"), "customer_key": version_key("customer_id", "customer_from")}
+    )
+    return keyed.select(*FACT_COLUMNS, *extra)
 
 
 def fact_from_dimensions(

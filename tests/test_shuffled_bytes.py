@@ -21,3 +21,8 @@ def test_lines_stay_in_place_to_find_their_file(spark):
     dealt = deal_lines(lines, folders, ["_0"])
     assert "Exchange hashpartitioning" not in plan(dealt)
     assert {(r.channel, r._part) for r in dealt.collect()} == {("c", 0), ("c", 1), ("c", 2), ("e", 0)}
+
+
+def test_version_keys_are_made_after_the_joins(spark, data_dir):
+    before, _, joins = plan(star_reports.fact_sales(spark, f"{data_dir}/sf0.001")).partition("Join")
+    assert "md5" in before and "md5" not in joins
