@@ -26,3 +26,8 @@ def test_lines_stay_in_place_to_find_their_file(spark):
 def test_version_keys_are_made_after_the_joins(spark, data_dir):
     before, _, joins = plan(star_reports.fact_sales(spark, f"{data_dir}/sf0.001")).partition("Join")
     assert "md5" in before and "md5" not in joins
+
+
+def test_tables_are_packed_with_zstandard(spark, workdir):
+    write_table(spark.range(3), f"{workdir}/t")
+    assert list(Path(workdir).glob("t/*.zstd.parquet"))
