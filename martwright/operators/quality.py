@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from martwright.functions.parse import is_blank
 from martwright.operators.joins import left_lookup
 
+# Number of buckets that the copies of one content are spread over.
+COPY_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -116,9 +119,20 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], content: Sequence[str] |
 
 def exact_duplicates(df: DataFrame, content: Sequence[str], source: str) -> DataFrame:
     """Distinct contents occurring two or more times: ``copies`` and the number
-    of distinct ``source`` values (``files``) among them."""
+    of distinct ``source`` values (``files``) among them.
+
+    Hashes are counted first, and only rows whose hash repeats are compared in full.
+    Rows meet the repeated hashes, which are few, in a hash join, so they are never sorted;
+    the copies of one content are spread over several tasks there.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*content))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    spread = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(COPY_BUCKETS - 1).cast("bigint")))
+    repeated = repeated.select("_hash", spread.alias("_spread")).hint("shuffle_hash")
+    dealt = hashed.withColumn("_spread", F.pmod(F.monotonically_increasing_id(), F.lit(COPY_BUCKETS)))
     return (
-        df.groupBy(*content)
+        dealt.join(repeated, ["_hash", "_spread"], "left_semi")
+        .groupBy(*content)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(F.col(source)).alias("files"))
         .where(F.col("copies") > 1)
     )

@@ -31,3 +31,10 @@ def test_version_keys_are_made_after_the_joins(spark, data_dir):
 def test_tables_are_packed_with_zstandard(spark, workdir):
     write_table(spark.range(3), f"{workdir}/t")
     assert list(Path(workdir).glob("t/*.zstd.parquet"))
+
+
+def test_only_rows_with_a_repeated_hash_are_compared(spark):
+    rows = [("a", None, "f"), ("a", None, "g"), ("a", None, "g"), (None, "a", "f"), ("b", "b", "f")]
+    found = exact_duplicates(spark.createDataFrame(rows, "x string, y string, file string"), ["x", "y"], "file")
+    assert [tuple(r) for r in found.collect()] == [("a", None, 3, 2)]
+    assert "ShuffledHashJoin" in plan(found)
