@@ -18,11 +18,12 @@ def without_superseded(lines: DataFrame, key: str, at: str, correcting: str) ->
     A line is superseded if a line with the same ``key`` and true ``correcting`` has
     a later ``at``. NULL in ``at`` is earlier than any time. NULL and blank keys match
     nothing; their lines are spread over tasks, not gathered. Only the latest
-    correction of each key is compared, however often it was corrected.
+    correction of each key is compared, however often it was corrected. These are far
+    fewer than the lines, so a hash join finds them without sorting the lines.
     """
     own = lines.withColumn("_key", F.when(~is_blank(key), F.col(key)))
     latest = own.where(F.col(correcting) & F.col("_key").isNotNull()).groupBy("_key").agg(F.max(at).alias("_corrected"))
-    compared = left_lookup(own, latest, ["_key"], spread_by=[at])
+    compared = left_lookup(own, latest.hint("shuffle_hash"), ["_key"], spread_by=[at])
     kept = F.col("_corrected").isNull() | F.coalesce(F.col(at) >= F.col("_corrected"), F.lit(False))
     return compared.where(kept).select(*lines.columns)
 

@@ -38,3 +38,8 @@ def test_only_rows_with_a_repeated_hash_are_compared(spark):
     found = exact_duplicates(spark.createDataFrame(rows, "x string, y string, file string"), ["x", "y"], "file")
     assert [tuple(r) for r in found.collect()] == [("a", None, 3, 2)]
     assert "ShuffledHashJoin" in plan(found)
+
+
+def test_corrections_are_found_without_sorting_the_lines(spark):
+    lines = spark.range(9).select(F.col("id").cast("string").alias("order_id"), F.col("id").alias("at"), F.lit(True).alias("correcting"))
+    assert "ShuffledHashJoin" in plan(without_superseded(lines, "order_id", "at", "correcting"))
