@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.calendar import day_name, is_weekend, month_start
+from martwright.operators.history import band, running_total
 from martwright.operators.joins import left_lookup
 from martwright.plans import retail
 from martwright.plans.retail import WAREHOUSE_SQL
@@ -403,12 +404,16 @@ def tier_revenue_by_month(spark: SparkSession, root: str, warehouse: Warehouse |
         F.sum("total_amount").alias("revenue"),
         F.sum(F.coalesce(F.col("total_amount"), F.lit(0).cast(AMOUNT))).try_cast(AMOUNT).alias("daily_spend"),
     )
-    tiers = retail.tiers_from_daily(per_day.select("customer_id", "order_date", "daily_spend"))
-    joined = per_day.join(tiers.select("customer_id", "order_date", "tier"), ["customer_id", "order_date"])
-    return joined.groupBy(month_start("order_date").alias("month"), "tier").agg(
+    spend = running_total(per_day, ["customer_id"], "order_date", "daily_spend", "cumulative_spend")
+    tier = band(F.col("cumulative_spend").try_cast(AMOUNT), retail.TIER_BOUNDS, retail.TIER_LABELS)
+    # One row for each customer, month and tier, made where the customer's days already are.
+    per_customer = spend.groupBy("customer_id", month_start("order_date").alias("month"), tier.alias("tier")).agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")
+    )
+    return per_customer.groupBy("month", "tier").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.coalesce(F.sum("revenue"), F.lit(0)).try_cast(AMOUNT).alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
+        F.count(F.lit(1)).alias("customers"),
     )
 
 

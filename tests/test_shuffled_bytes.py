@@ -43,3 +43,7 @@ def test_only_rows_with_a_repeated_hash_are_compared(spark):
 def test_corrections_are_found_without_sorting_the_lines(spark):
     lines = spark.range(9).select(F.col("id").cast("string").alias("order_id"), F.col("id").alias("at"), F.lit(True).alias("correcting"))
     assert "ShuffledHashJoin" in plan(without_superseded(lines, "order_id", "at", "correcting"))
+
+
+def test_tiers_by_month_read_the_lines_once(spark, data_dir):
+    assert plan(analytics.tier_revenue_by_month(spark, f"{data_dir}/sf0.001")).count("order_lines.parquet") == 1
