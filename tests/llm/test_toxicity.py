@@ -34,6 +34,18 @@ def test_held_out_texts_with_unseen_forms_are_told_apart(spark):
     assert len(set(model.thresholds[:2])) == 2
 
 
+def test_texts_beyond_the_first_ones_count_too(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PARTITION_DOCUMENTS", 400)
+    rows = labelled(1500)
+    docs = documents(spark, [(i, t) for i, t, _ in rows])
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id bigint, label int")
+    # Too few first texts to set any threshold.
+    model = toxicity.train(docs, labels, documents=40)
+    assert 0 not in model.thresholds and len(set(model.thresholds[:2])) == 2
+    scores = toxicity.score(pa.array([t for _, t, _ in rows]), model)
+    assert np.mean((scores >= 0.5) == [y for _, _, y in rows]) > 0.97
+
+
 def plain_score(text, model):
     """The network's score of one text, worked out filter by filter and place by place."""
     numbers, first, language = toxicity.read_words(pa.array([text], pa.string()))
