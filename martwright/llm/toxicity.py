@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.quality import held_out, probability
+from martwright.llm.repeats import find_repeated
 from martwright.llm.words import LOWER, hash_slices, slices, text_bytes
 
 BITS = 17
@@ -33,6 +34,8 @@ FILTERS = 8
 FIRST_DOCUMENTS = 4_000
 # All labelled documents are then learned from in partitions of about this many.
 PARTITION_DOCUMENTS = 10_000
+# Cells, as a power of two, in each row of the sketch of labelled ids.
+SKETCH_BITS = 26
 # Weights whose changes are added up together.
 BLOCK = 1 << 17
 # Passes over the first texts, more if they would give fewer steps than this.
@@ -272,6 +275,24 @@ def _set_thresholds(model: Model, judged: DataFrame) -> None:
             model.thresholds[place] = _threshold(scores[own] / 100, toxic[own], texts[own])
 
 
+def _draws(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    # Twice each, because the sketch shows what occurs twice.
+    yield np.repeat(batch.column("draw").to_numpy().view(np.uint64), 2)
+
+
+def may_be_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose ``doc_id`` is not in ``chosen`` (``doc_id, draw``).
+    A sketch of bounded size tells them where they lie, so their texts need not be moved for a join."""
+    held = docs.sparkSession.sparkContext.broadcast(find_repeated(chosen.select("draw"), _draws, SKETCH_BITS, depth=2))
+
+    def run(draws: pa.Array) -> pa.Array:
+        return pa.array(held.value.maybe(draws.to_numpy().view(np.uint64)))
+
+    # Ids of another type than the labels' have other hashes.
+    own = F.col("doc_id").try_cast(chosen.schema["doc_id"].dataType)
+    return docs.where(F.arrow_udf(run, "boolean")(F.xxhash64(own)))
+
+
 def train(docs: DataFrame, labels: DataFrame, documents: int = FIRST_DOCUMENTS) -> Model | None:
     """A model learned from ``docs`` (``doc_id, text``) by ``labels`` (``doc_id, label``; 1 is toxic).
 
@@ -286,12 +307,18 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = FIRST_DOCUMENTS)
     labels = labels.withColumn("draw", F.xxhash64("doc_id"))
     judges = F.pmod("draw", F.lit(5)) == 4
     counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    partitions = -(-sum(counts.values()) // PARTITION_DOCUMENTS)
     shares = [min(1.0, documents / max(counts.get(label, 0), 1)) for label in (0, 1)]
     share = F.when(F.col("label") == 1, shares[1]).otherwise(shares[0])
     drawn = labels.where(~judges & (F.pmod("draw", F.lit(1 << 30)) < share * (1 << 30)))
 
-    def texts(chosen: DataFrame) -> DataFrame:
-        return docs.select("doc_id", "text").join(chosen, "doc_id").select("draw", "label", "text")
+    def texts(chosen: DataFrame, among: DataFrame = docs) -> DataFrame:
+        return among.select("doc_id", "text").join(chosen, "doc_id").select("draw", "label", "text")
+
+    def dealt(chosen: DataFrame) -> DataFrame:
+        """``texts``, in partitions by id. Both sides are dealt before they are joined, so each text moves once."""
+        own = may_be_among(docs.select("doc_id", "text"), chosen).repartition(partitions, "doc_id")
+        return texts(chosen.repartition(partitions, "doc_id"), own)
 
     row = texts(F.broadcast(drawn)).repartition(1).sortWithinPartitions("draw").mapInArrow(_begin, ", ".join(f"{p} binary" for p in _BEGUN)).first()
     if row is None:
@@ -299,10 +326,8 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = FIRST_DOCUMENTS)
     blank = _blank_model()
     begun = [np.frombuffer(part, np.float32).reshape(like.shape) for part, like in zip(row, (*blank, *blank), strict=True)]
     model = Model(*(part.copy() for part in begun[: len(blank)]))
-    partitions = -(-sum(counts.values()) // PARTITION_DOCUMENTS)
     changes = (
-        texts(labels.where(~judges))
-        .repartition(partitions, "draw")
+        dealt(labels.where(~judges))
         .sortWithinPartitions("draw")
         .mapInArrow(_go_on(spark.sparkContext.broadcast((model, Model(*begun[len(blank) :])))), "part int, block int, change binary, moved binary")
         .groupBy("part", "block")
@@ -311,7 +336,7 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = FIRST_DOCUMENTS)
     learned = Model(*(part.copy() for part in model))
     for part, block, change in changes.collect():
         learned[part].reshape(-1)[block : block + BLOCK] += np.frombuffer(change, np.float32)
-    judged = texts(labels.where(judges)).mapInArrow(_judge(spark.sparkContext.broadcast(learned)), "language int, label int, score int")
+    judged = dealt(labels.where(judges)).mapInArrow(_judge(spark.sparkContext.broadcast(learned)), "language int, label int, score int")
     _set_thresholds(learned, judged)
     return learned
 

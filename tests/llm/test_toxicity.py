@@ -46,6 +46,13 @@ def test_texts_beyond_the_first_ones_count_too(spark, monkeypatch):
     assert np.mean((scores >= 0.5) == [y for _, _, y in rows]) > 0.97
 
 
+def test_only_texts_with_a_label_are_moved(spark):
+    docs = spark.range(2000).selectExpr("id as doc_id", "'made up' as text")
+    chosen = spark.range(0, 2000, 10).selectExpr("id as doc_id", "xxhash64(id) as draw")
+    left = {r.doc_id for r in toxicity.may_be_among(docs, chosen).collect()}
+    assert set(range(0, 2000, 10)) <= left and len(left) < 220
+
+
 def plain_score(text, model):
     """The network's score of one text, worked out filter by filter and place by place."""
     numbers, first, language = toxicity.read_words(pa.array([text], pa.string()))
