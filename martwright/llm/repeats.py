@@ -5,6 +5,7 @@ hit, the cells are added up by region, and what comes back is one bit per cell,
 set where at least two keys met. A key is *maybe repeated* if its bit is set in
 every row of the sketch. Counts are only ever overestimated, so a key that
 occurs twice is never missed; a full sketch only lets more keys through.
+An almost empty one is folded, so that a small corpus sends a small sketch around.
 On request a second bit tells where many keys met, which separates common keys
 from rare ones.
 """
@@ -23,13 +24,15 @@ from martwright.llm.words import mix
 REGION_BITS = 16
 # A task sends its cells whenever it holds this many keys.
 FLUSH_KEYS = 500_000
+# A sketch is folded in half while fewer than one in this many of its cells is set.
+SPARSE = 512
 
 
 def cells_of(keys: np.ndarray, bits: int, depth: int) -> Iterator[np.ndarray]:
     """The key's cell in each row of the sketch, rows laid one after the other."""
     for row in range(depth):
         own = keys if not row else mix(keys + np.uint64(row))
-        yield (own >> np.uint64(64 - bits)) + np.uint64(row << bits)
+        yield (own & np.uint64((1 << bits) - 1)) + np.uint64(row << bits)
 
 
 class Repeated:
@@ -52,6 +55,16 @@ class Repeated:
         return found
 
 
+def _folded(packed: np.ndarray, bits: int, depth: int) -> tuple[np.ndarray, int]:
+    """The sketch's levels with as few cells as still tell keys apart, and their bits.
+    Cells of keys that differ only in the highest bit are joined, and one that was set stays set."""
+    packed = packed.reshape(len(packed), depth, -1)
+    while bits > REGION_BITS and np.bitwise_count(packed[0]).sum(dtype=np.int64) * SPARSE < depth << bits:
+        lower, upper = np.split(packed, 2, axis=2)
+        packed, bits = lower | upper, bits - 1
+    return packed.reshape(len(packed), -1), bits
+
+
 def _packed_cells(keys: list[np.ndarray], bits: int, depth: int, most: int) -> pa.RecordBatch:
     cells = np.sort(np.concatenate([c for part in keys for c in cells_of(part, bits, depth)]))
     # ``most`` hits are as good as any number: a common key costs no more than that.
@@ -68,8 +81,8 @@ def _packed_cells(keys: list[np.ndarray], bits: int, depth: int, most: int) -> p
 def find_repeated(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterable[np.ndarray]], bits: int, depth: int, many: int = 2) -> Repeated:
     """Sketch the keys that ``keys`` draws from each batch of ``df``.
 
-    ``2 ** bits`` cells in each of ``depth`` rows; the result takes an eighth of
-    a byte per cell, whatever the size of the corpus, and twice that if keys that
+    ``2 ** bits`` cells in each of ``depth`` rows; the result takes at most an eighth
+    of a byte per cell, whatever the size of the corpus, and twice that if keys that
     occur at least ``many`` (up to 127) times are to be told apart.
     """
     levels = sorted({2, many})
@@ -108,4 +121,5 @@ def find_repeated(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterable[np.nd
     step = (1 << REGION_BITS) // 8
     for row in merged.toLocalIterator():
         packed[:, row["region"] * step : (row["region"] + 1) * step] = np.frombuffer(row["repeated"], np.uint8).reshape(len(levels), step)
+    packed, bits = _folded(packed, bits, depth)
     return Repeated(packed[0], bits, depth, packed[1] if len(levels) > 1 else None)
