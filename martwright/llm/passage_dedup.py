@@ -17,7 +17,6 @@ them all, so its copies lose every word that a window covers.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,8 @@ from martwright.llm.words import Words, hash_windows, hash_words, slices, split_
 WINDOW = 13
 ANCHOR = 5
 SKETCH_BITS = 28
+# Text that is worked on at once. Its words, hashes and windows take some thirty times as much.
+SLICE_BYTES = 1 << 20
 # Rows may share an id and differ in text, so what is cut is looked up by both.
 ROW_KEY = ["doc_id", "text_hash"]
 
@@ -59,7 +60,7 @@ def _anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketched(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    for part in slices(batch):
+    for part in slices(batch, limit=SLICE_BYTES):
         words = split_words(part.column("text"))
         at, _ = _window_rows(words)
         best, place = _anchors(hash_words(words))
@@ -70,7 +71,7 @@ def _sketched(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 def _windows(repeated):
     def run(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_BYTES):
                 words = split_words(part.column("text"))
                 hashes = hash_words(words)
                 at, row = _window_rows(words)
@@ -102,7 +103,7 @@ def _covered(starts: list[int] | None, words: int, whole: bool) -> np.ndarray:
 
 def _cut(batches):
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, limit=SLICE_BYTES):
             words = split_words(part.column("text"))
             kept, total, removed = [], [], []
             for row, (starts, copy) in enumerate(zip(part.column("starts").to_pylist(), part.column("copy").to_pylist(), strict=True)):
@@ -171,14 +172,6 @@ def remove_passages(docs: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFram
 def passage_report(spark: SparkSession, root: str) -> DataFrame:
     """For every document: its words, how many are removed, and a digest of those kept."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return remove_passages(docs).mapInArrow(_digest, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string")
-
-
-def _digest(batches):
-    for batch in batches:
-        texts = batch.column("text").to_pylist()
-        kept = [sha256(b" ".join((t or "").encode().split())).hexdigest() for t in texts]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(n) for n in ("doc_id", "n_words", "n_removed")), pa.array(kept, pa.string())],
-            names=["doc_id", "n_words", "n_removed", "kept_sha256"],
-        )
+    # Plain SQL, because a second Python step here would keep a second worker for every task.
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return remove_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -1,4 +1,5 @@
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -60,3 +61,12 @@ def test_texts_that_share_an_id_lose_only_their_own_passages(spark):
     out = passage_dedup.remove_passages(documents(spark, rows), sketch_bits=17).collect()
     expected = [(1, first, 0), (2, "", 20), (2, alone, 0), (3, words("d", 30), 20), (3, short, 0), (3, "", 20)]
     assert sorted((r.doc_id, r.text, r.n_removed) for r in out) == sorted(expected)
+
+
+def test_the_report_digests_kept_words_without_a_second_python_step(spark, workdir):
+    texts = {1: None, 2: " ", 3: "\ta  b c\r\n", 4: " ".join(f"w{i}" for i in range(20)), 5: "x " + " ".join(f"w{i}" for i in range(20)) + "\x0by\x1fz"}
+    documents(spark, texts).write.parquet(f"{workdir}/documents.parquet")
+    report = passage_dedup.passage_report(spark, workdir)
+    expected = {i: (words, gone, sha256(" ".join(kept).encode()).hexdigest()) for i, (words, gone, kept) in brute_force(texts).items()}
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in report.collect()} == expected
+    assert report._jdf.queryExecution().analyzed().toString().partition("Join")[0].count("MapInArrow") == 1
