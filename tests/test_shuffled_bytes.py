@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from martwright.operators.quality import exact_duplicates
 from martwright.plans import analytics, star_reports
 from martwright.plans.deliveries import without_superseded
+from martwright.schema import LINE_COLUMNS
+from martwright.sources import landing
 from martwright.sources.landing import deal_lines
 from martwright.sources.tables import write_table
 
@@ -23,6 +25,17 @@ def test_lines_stay_in_place_to_find_their_file(spark):
     assert {(r.channel, r._part) for r in dealt.collect()} == {("c", 0), ("c", 1), ("c", 2), ("e", 0)}
 
 
+def test_more_lines_are_sorted_by_more_tasks(spark, workdir, monkeypatch):
+    monkeypatch.setattr(landing, "LINES_PER_TASK", 5)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = usual * 50
+    lines = spark.range(count).select(*[F.col("id").cast("string").alias(c) for c in LINE_COLUMNS], F.lit("web").alias("folder_channel"), (F.col("id") % (usual * 10)).cast("string").alias("folder_date"))
+    landing.write_landing(lines, f"{workdir}/landing")
+    tasks = {file.name.split("-")[1] for file in Path(workdir).glob("landing/*/*/*.csv")}
+    assert len(tasks) > usual
+    assert landing.read_landing(spark, f"{workdir}/landing").count() == count
+
+
 def test_version_keys_are_made_after_the_joins(spark, data_dir):
     before, _, joins = plan(star_reports.fact_sales(spark, f"{data_dir}/sf0.001")).partition("Join")
     assert "md5" in before and "md5" not in joins
