@@ -1,9 +1,12 @@
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.schema import LINE_COLUMNS
 from martwright.sources.landing import write_landing
-from martwright.streaming import file_report, landing_csv_stream, start_landing_ingest
-from tests.builders import catalog
+from martwright.streaming import file_report, landing_csv_stream, line_stream, start_daily_revenue, start_landing_ingest
+from tests.builders import catalog, raw_lines
 
 
 def test_landing_csv_stream_is_ingested_once(spark, workdir):
@@ -24,3 +27,22 @@ def test_landing_csv_stream_is_ingested_once(spark, workdir):
     assert sum(r["failed_lines"] for r in report) == 1
     assert all("/date=2025-01-0" in r["file_path"] for r in report)
     assert spark.read.parquet(f"{out}/staging").where(F.col("order_id").isin("a", "c")).count() == 2
+
+
+@pytest.mark.parametrize("start, table", [(start_daily_revenue, "added")])
+def test_a_small_batch_is_written_by_few_tasks(spark, workdir, start, table):
+    # Made-up lines of two batches, with a catalog that is joined by a shuffle.
+    arrivals, out = f"{workdir}/arrivals", f"{workdir}/out"
+    for batch in range(2):
+        lines = [{"order_id": f"{batch}-{n}", "customer_id": "1", "product_id": str(n), "store_id": "1", "order_date": f"2025-01-{n:02}"} for n in range(1, 29)]
+        raw_lines(spark, lines).coalesce(1).write.mode("append").parquet(arrivals)
+    settings = {"spark.sql.shuffle.partitions": "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        start(line_stream(spark, arrivals), catalog(spark, range(1, 29)), out, f"{workdir}/checkpoint").awaitTermination()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert all(1 <= len(list(Path(out).glob(f"{table}/batch_id={batch}/*.parquet"))) <= 4 for batch in range(2))
