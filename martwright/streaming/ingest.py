@@ -29,6 +29,9 @@ def start_landing_ingest(
     out = out_root.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # Kept lines get as many partitions as their size needs, not the session's number for
+        # every batch. The session is the query's own, so other queries don't see the setting.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         flagged = retail.flag_lines(batch, products).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(retail.staged_lines(flagged), f"{out}/staging", batch_id)

@@ -29,7 +29,7 @@ def test_landing_csv_stream_is_ingested_once(spark, workdir):
     assert spark.read.parquet(f"{out}/staging").where(F.col("order_id").isin("a", "c")).count() == 2
 
 
-@pytest.mark.parametrize("start, table", [(start_daily_revenue, "added")])
+@pytest.mark.parametrize("start, table", [(start_landing_ingest, "staging"), (start_daily_revenue, "added")])
 def test_a_small_batch_is_written_by_few_tasks(spark, workdir, start, table):
     # Made-up lines of two batches, with a catalog that is joined by a shuffle.
     arrivals, out = f"{workdir}/arrivals", f"{workdir}/out"
